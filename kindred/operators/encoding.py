@@ -44,9 +44,13 @@ def fit_vocabulary(df: DataFrame, col: str) -> DataFrame:
     return indexed.select("category", "category_index", "frequency")
 
 
-def vocabulary_size(vocabulary: DataFrame) -> Column:
-    """K as a scalar-subquery column, computed once by Spark."""
-    return vocabulary.select(F.count(F.lit(1)).cast("int")).scalar()
+def with_vocabulary_size(df: DataFrame, vocabulary: DataFrame, name: str = "_width") -> DataFrame:
+    """Attach K, the vocabulary size, as column ``name`` on every row.
+
+    K is one aggregated row, so broadcasting it is always safe.
+    """
+    size = vocabulary.agg(F.count(F.lit(1)).cast("int").alias(name))
+    return df.crossJoin(F.broadcast(size))
 
 
 def index_labels(df: DataFrame, label_col: str, vocabulary: DataFrame,
@@ -72,10 +76,11 @@ def unseen_labels(df: DataFrame, label_col: str, vocabulary: DataFrame) -> DataF
     return df.join(known, label_col, "left_anti")
 
 
-def one_hot_encode(df: DataFrame, index_col: str, width: Column,
+def one_hot_encode(df: DataFrame, index_col: str, vocabulary: DataFrame,
                    out_col: str = "category_vec") -> DataFrame:
     """Full-width indicator vector; the last category keeps its own position."""
-    return df.withColumn(out_col, one_hot(index_col, width))
+    sized = with_vocabulary_size(df, vocabulary)
+    return sized.withColumn(out_col, one_hot(index_col, F.col("_width"))).drop("_width")
 
 
 def assemble_features(df: DataFrame, input_cols: Sequence[str], out_col: str = "features") -> DataFrame:
@@ -115,9 +120,11 @@ def sparse_vectors(counts: DataFrame, key_cols: Sequence[str], vocabulary: DataF
     )
 
 
-def dense_vectors(sparse: DataFrame, width: Column, out_col: str = "features") -> DataFrame:
-    """Replace ``indices``/``values`` by a dense ``array<double>`` of ``width``."""
-    return sparse.withColumn(out_col, sparse_to_dense("indices", "values", width)).drop("indices", "values")
+def dense_vectors(sparse: DataFrame, vocabulary: DataFrame, out_col: str = "features") -> DataFrame:
+    """Replace ``indices``/``values`` by a dense ``array<double>`` of the vocabulary's width."""
+    sized = with_vocabulary_size(sparse, vocabulary)
+    dense = sparse_to_dense("indices", "values", F.col("_width"))
+    return sized.withColumn(out_col, dense).drop("indices", "values", "_width")
 
 
 def binary_vectors(sparse: DataFrame) -> DataFrame:

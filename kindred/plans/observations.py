@@ -58,7 +58,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = labelled_observations(spark, data_dir)
     vocabulary = E.fit_vocabulary(obs, "label")
     indexed = E.index_labels(obs, "label", vocabulary)
-    encoded = E.one_hot_encode(indexed, "category_index", E.vocabulary_size(vocabulary))
+    encoded = E.one_hot_encode(indexed, "category_index", vocabulary)
     return encoded.select("obs_id", "entity_key", "category_index", "category_vec")
 
 
@@ -71,13 +71,13 @@ def entity_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense count vector per entity over the whole vocabulary."""
     vocabulary, vectors = observation_vectors(spark, data_dir)
-    return E.dense_vectors(vectors, E.vocabulary_size(vocabulary)).select("entity_key", "features")
+    return E.dense_vectors(vectors, vocabulary).select("entity_key", "features")
 
 
 def binary_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0/1 presence vector per entity (vocabulary still fitted on row counts)."""
     vocabulary, vectors = observation_vectors(spark, data_dir)
-    return E.dense_vectors(E.binary_vectors(vectors), E.vocabulary_size(vocabulary)).select(
+    return E.dense_vectors(E.binary_vectors(vectors), vocabulary).select(
         "entity_key", "features")
 
 
@@ -85,7 +85,7 @@ def distinct_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct entity vector with the number of entities sharing it."""
     vocabulary, vectors = observation_vectors(spark, data_dir)
     shared = vectors.groupBy("indices", "values").agg(F.count(F.lit(1)).alias("n_entities"))
-    return E.dense_vectors(shared, E.vocabulary_size(vocabulary)).select("features", "n_entities")
+    return E.dense_vectors(shared, vocabulary).select("features", "n_entities")
 
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
