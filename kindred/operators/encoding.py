@@ -141,3 +141,77 @@ def entity_count_vectors(df: DataFrame, key_col: str, label_col: str = "label",
     vocabulary = fit_vocabulary(df, label_col)
     counts = label_counts(df, [*group_cols, key_col], label_col)
     return vocabulary, sparse_vectors(counts, [*group_cols, key_col], vocabulary, label_col)
+
+
+def list_elements(list_col: str | Column) -> Column:
+    """The non-NULL elements of an array column as ``struct(pos int, value)``.
+
+    ``pos`` is the element's zero-based position in the original list, so
+    positions of dropped NULL elements are skipped, not renumbered.
+    """
+    arr = F.col(list_col) if isinstance(list_col, str) else list_col
+    tagged = F.transform(arr, lambda x, i: F.struct(i.cast("int").alias("pos"), x.alias("value")))
+    return F.filter(tagged, lambda s: s["value"].isNotNull())
+
+
+def explode_categories(df: DataFrame, keep_cols: Sequence[str], list_col: str,
+                       out_col: str = "category", outer: bool = False) -> DataFrame:
+    """One row per non-NULL element of ``list_col``: ``(*keep_cols, pos, out_col)``.
+
+    Repeated elements are kept. With ``outer`` a record whose list is NULL,
+    empty or only NULL elements still gives one row, with ``pos`` and the
+    value NULL, so that entities without any category are not lost.
+    """
+    explode = F.explode_outer if outer else F.explode
+    return df.select(*keep_cols, explode(list_elements(list_col)).alias("_e")).select(
+        *keep_cols, F.col("_e.pos").alias("pos"), F.col("_e.value").alias(out_col))
+
+
+def concatenated_one_hots(df: DataFrame, cols: Sequence[str], token: str = MISSING_TOKEN) -> DataFrame:
+    """Sparse concatenation of the one-hots of several categorical columns.
+
+    Each column is read as a label (NULL or '' as ``token``) and gets its own
+    vocabulary fitted on ``df``; its one-hot takes the positions after those
+    of the columns before it. Adds ``indices`` (ascending ``array<int>``, one
+    per column), ``values`` (all 1.0) and ``width`` (sum of the vocabulary
+    sizes). Each vocabulary holds one row per label, so the lookups add no rows
+    and Spark broadcasts a vocabulary only when its measured size allows it.
+    """
+    labels = df.select("*", *[fill_missing(c, token).alias(f"_label{n}") for n, c in enumerate(cols)])
+    out = labels
+    sizes = None
+    for n, _ in enumerate(cols):
+        vocabulary = fit_vocabulary(labels, f"_label{n}")
+        out = index_labels(out, f"_label{n}", vocabulary, f"_index{n}").drop(f"_label{n}")
+        size = vocabulary.agg(F.count(F.lit(1)).cast("int").alias(f"_width{n}"))
+        sizes = size if sizes is None else sizes.crossJoin(size)
+    out = out.crossJoin(F.broadcast(sizes))
+    offset: Column = F.lit(0)
+    indices = []
+    for n, _ in enumerate(cols):
+        indices.append(F.col(f"_index{n}") + offset)
+        offset = offset + F.col(f"_width{n}")
+    return out.select(
+        *df.columns,
+        F.array(*indices).cast("array<int>").alias("indices"),
+        F.array_repeat(F.lit(1.0), len(cols)).alias("values"),
+        offset.cast("int").alias("width"),
+    )
+
+
+def append_sparse(indices: Column, values: Column, offset: Column,
+                  more_indices: Column, more_values: Column) -> tuple[Column, Column]:
+    """Concatenate a second sparse vector after the first, shifted by ``offset``.
+
+    A NULL second vector counts as all zeros.
+    """
+    shifted = F.transform(F.coalesce(more_indices, F.array().cast("array<int>")), lambda i: i + offset)
+    return (F.concat(indices, shifted),
+            F.concat(values, F.coalesce(more_values, F.array().cast("array<double>"))))
+
+
+def sparse_map(indices: Column | str, values: Column | str) -> Column:
+    """A sparse vector as ``map<int, double>`` from index to value."""
+    i = F.col(indices) if isinstance(indices, str) else indices
+    v = F.col(values) if isinstance(values, str) else values
+    return F.map_from_arrays(i, v)

@@ -209,3 +209,39 @@ def farthest_pairs(vectors: DataFrame, key_col: str, k: int, integral: bool = Tr
     order = Window.orderBy(F.desc("squared_distance"), "id_a", "id_b")
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "id_a", "id_b",
                       F.sqrt("squared_distance").alias("distance"))
+
+
+def sampled_pair_stats(vectors: DataFrame, key_col: str, sample_entities: int, seed: int,
+                       integral: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pair statistics over a weighted random sample of entities.
+
+    Entity e is kept with probability ``pi_e = min(1, p0 * max(1, |e| / m))``
+    where ``p0 = sample_entities / N`` and ``m`` is the median vector norm, so
+    entities far from the rest (large norms dominate the distances) are kept
+    more often and the very largest always. Each kept entity carries weight
+    ``1 / pi_e``; a pair's weight is the product, which makes the weighted
+    sums unbiased for the sums over all pairs. Keeping is decided by a hash of
+    (seed, key), so a seed reproduces its sample. With ``N <= sample_entities``
+    every entity is kept and the statistics are exact.
+
+    Returns one row: ``n_entities``, ``n_sampled`` and the weighted
+    ``pair_weight``, ``total``.
+    """
+    normed = vectors.select(
+        F.col(key_col).alias("item_id"), "indices", "values",
+        F.sqrt(F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x)).alias("_norm"))
+    scale = normed.agg(F.count(F.lit(1)).alias("_n"),
+                       F.percentile_approx("_norm", 0.5).alias("_median"))
+    p0 = F.least(F.lit(1.0), F.lit(float(sample_entities)) / F.col("_n"))
+    pi = F.least(F.lit(1.0), p0 * F.greatest(F.lit(1.0), F.col("_norm") / F.greatest(F.col("_median"), F.lit(1e-12))))
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("item_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    judged = normed.crossJoin(F.broadcast(scale)).withColumn("_pi", pi)
+    kept = judged.where(u < F.col("_pi")).select("item_id", (1.0 / F.col("_pi")).alias("weight"),
+                                                 "indices", "values")
+    fields = [T.StructField("pair_weight", T.DoubleType()), T.StructField("total", T.DoubleType()),
+              T.StructField("total_sq", T.DoubleType()), T.StructField("max_distance", T.DoubleType())]
+    stats = run_blocks(kept, (), lambda g: K.stats_kernel(g, integral), fields, block_rows).agg(
+        F.sum("pair_weight").alias("pair_weight"), F.sum("total").alias("total"))
+    counts = scale.select(F.col("_n").alias("n_entities")).crossJoin(
+        kept.agg(F.count(F.lit(1)).alias("n_sampled")))
+    return counts.crossJoin(stats)

@@ -34,3 +34,26 @@ def sequential_index(df: DataFrame, order: list[Column], name: str) -> DataFrame
         .join(F.broadcast(starts), "_part")
         .select(*[F.col(c) for c in df.columns], (F.col("_start") + local).cast("int").alias(name))
     )
+
+
+def running_total(df: DataFrame, order: list[Column], weight_col: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``weight_col`` over every row up to this one in ``order``.
+
+    Like ``sequential_index``, the global order is a range partitioning; each
+    partition sums its own rows and starts from the totals of the partitions
+    before it, so no task ever holds more than one partition.
+    """
+    numbered = checkpointed(
+        df.orderBy(*order).withColumn("_seq", F.monotonically_increasing_id())
+    )
+    part = F.shiftright(F.col("_seq"), _PARTITION_SHIFT)
+    sums = numbered.groupBy(part.alias("_part")).agg(F.sum(weight_col).alias("_w"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_part", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_part").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        numbered.withColumn("_part", part)
+        .join(F.broadcast(starts), "_part")
+        .select(*[F.col(c) for c in df.columns],
+                (F.col("_start") + F.sum(weight_col).over(within)).alias(name))
+    )

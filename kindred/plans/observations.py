@@ -9,13 +9,14 @@ order; an entity's vector counts its rows per label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.labels import MISSING_TOKEN, fill_missing
 from kindred.operators import dispersion as D
 from kindred.operators import encoding as E
 from kindred.operators import pairs as P
+from kindred.operators import similarity as S
 from kindred.sources.tables import read_table
 
 
@@ -240,3 +241,141 @@ def dispersion_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     vectors = spark.read.parquet(f"{out}/entity_vectors")
     D.dispersion(vectors).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary").select(*D.DISPERSION_COLUMNS)
+
+
+JANUARY_END = "2026-02-01 00:00:00"
+SAMPLE_ENTITIES = 20_000
+
+
+def unseen_category_check(spark: SparkSession, data_dir: str, cutoff: str = JANUARY_END) -> DataFrame:
+    """Rows observed from ``cutoff`` (UTC) on whose label the earlier rows never had.
+
+    The vocabulary is fitted on rows observed before ``cutoff``; rows without an
+    observation time belong to neither side. Unseen labels are reported and
+    never indexed.
+    """
+    obs = labelled_observations(spark, data_dir).where(F.col("observed_at").isNotNull())
+    edge = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.lit(cutoff).cast("timestamp_ntz")).cast(
+        "timestamp")
+    before = obs.where(F.col("observed_at") < edge)
+    after = obs.where(F.col("observed_at") >= edge)
+    vocabulary = E.fit_vocabulary(before, "label")
+    return E.unseen_labels(after, "label", vocabulary).select("obs_id", "entity_key", "label", "observed_at")
+
+
+def quarantine_reason() -> Column:
+    """Why an observation cannot be encoded, first match wins; NULL when accepted."""
+    return (F.when(F.col("entity_key").isNull(), F.lit("null_entity"))
+            .when(F.col("category").isNull() | (F.col("category") == ""), F.lit("missing_category")))
+
+
+def observation_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split observations into accepted and quarantined rows in one scan and one write.
+
+    The table is written once under ``out_dir`` partitioned by ``outcome``
+    (``accepted`` or ``quarantined``), so the two parts together are exactly
+    the input rows. Returns the quarantined rows as written:
+    ``(obs_id, entity_key, category, reason)``.
+    """
+    from kindred.operators.storage import new_run_dir
+
+    out = (out_dir or new_run_dir(spark, "observation_quarantine")).rstrip("/")
+    obs = read_table(spark, data_dir, "observations")
+    judged = obs.withColumn("reason", quarantine_reason()).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")))
+    judged.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    written = spark.read.parquet(out)
+    return written.where(F.col("outcome") == "quarantined").select("obs_id", "entity_key", "category", "reason")
+
+
+def entity_vector_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the vocabulary and the entity vector table; return ``(entity_key, features, n_rows)``.
+
+    Both tables live in a fixed folder (``out_dir``, or the job's folder under
+    the session's work folder) and a rerun overwrites them. The vector table
+    holds sparse vectors; the returned dense ``features`` are expanded from it
+    with the written vocabulary's width.
+    """
+    from kindred.operators.storage import stable_job_dir
+
+    out = (out_dir or stable_job_dir(spark, "entity_vector_build")).rstrip("/")
+    obs = labelled_observations(spark, data_dir)
+    E.fit_vocabulary(obs, "label").write.mode("overwrite").parquet(f"{out}/vocabulary")
+    vocabulary = spark.read.parquet(f"{out}/vocabulary")
+    counts = E.label_counts(obs, ["entity_key"], "label")
+    vectors = E.sparse_vectors(counts, ["entity_key"], vocabulary)
+    vectors.withColumn("n_rows", F.aggregate("values", F.lit(0.0), lambda a, x: a + x).cast("long")).write.mode(
+        "overwrite").parquet(f"{out}/entity_vectors")
+    stored = spark.read.parquet(f"{out}/entity_vectors")
+    return E.dense_vectors(stored, vocabulary).select("entity_key", "features", "n_rows")
+
+
+def category_cooccurrence_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine between label columns of the entity-by-label count matrix.
+
+    ``(i, j, label_i, label_j, cosine)`` for label indices i < j that some
+    entity has both of.
+    """
+    obs = labelled_observations(spark, data_dir)
+    vocabulary = E.fit_vocabulary(obs, "label")
+    counts = E.index_labels(E.label_counts(obs, ["entity_key"], "label"), "label", vocabulary)
+    cells = counts.select(F.col("entity_key").alias("row"), F.col("category_index").alias("col"),
+                          F.col("n").cast("double").alias("value"))
+    entries = S.cosine_entries(S.sparse_gram(cells))
+    names = vocabulary.select(F.col("category_index").alias("_k"), F.col("category").alias("_name"))
+    li = names.select(F.col("_k").alias("i"), F.col("_name").alias("label_i"))
+    lj = names.select(F.col("_k").alias("j"), F.col("_name").alias("label_j"))
+    return entries.join(li, "i").join(lj, "j").select("i", "j", "label_i", "label_j", "cosine")
+
+
+def approx_entities_per_source(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct entities per source (NULL source is a group) by HyperLogLog++.
+
+    Each task keeps one small sketch per source and the sketches are merged,
+    so a hot source never gathers its keys anywhere.
+    """
+    obs = read_table(spark, data_dir, "observations").where(F.col("entity_key").isNotNull())
+    return obs.groupBy("source").agg(F.approx_count_distinct("entity_key", rsd).cast("long").alias("approx_entities"))
+
+
+def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.002) -> DataFrame:
+    """Quartiles and median of the unordered pair distances from mergeable summaries.
+
+    Every block pair summarises its distances with a rank error of at most
+    ``rank_error`` of its own pairs, so the merged summary is off by at most
+    ``rank_error`` of all pairs at any value.
+    """
+    from kindred.operators.ranking import running_total
+
+    _, vectors = observation_vectors(spark, data_dir)
+    points = P.pair_quantile_summary(vectors, (), True, rank_error).groupBy("value").agg(
+        F.sum("weight").alias("weight"))
+    cumulative = running_total(points, [F.asc("value")], "weight", "cum")
+    n = vectors.agg(F.count(F.lit(1)).cast("long").alias("n"))
+    n_pairs = (F.col("n") * (F.col("n") - 1) / 2).cast("long")
+    target = F.col("n_pairs").cast("double")
+
+    def quantile(q: float) -> Column:
+        return F.min(F.when(F.col("cum") >= F.lit(q) * target, F.col("value")))
+
+    return n.select(n_pairs.alias("n_pairs")).crossJoin(cumulative).groupBy("n_pairs").agg(
+        quantile(0.25).alias("q25"), quantile(0.5).alias("q50"), quantile(0.75).alias("q75")).unionByName(
+        n.where(F.col("n") < 2).select(n_pairs.alias("n_pairs"), F.lit(None).cast("double").alias("q25"),
+                                       F.lit(None).cast("double").alias("q50"),
+                                       F.lit(None).cast("double").alias("q75")))
+
+
+def approx_average_distance_sampled(spark: SparkSession, data_dir: str, sample_entities: int = SAMPLE_ENTITIES,
+                                    seed: int = 7) -> DataFrame:
+    """Average pair distance estimated from the pairs of a weighted entity sample.
+
+    See ``pairs.sampled_pair_stats``: the estimate is the weighted mean
+    distance of the sampled pairs; ``n_pairs_used`` counts those pairs. NULL
+    below two entities.
+    """
+    _, vectors = observation_vectors(spark, data_dir)
+    stats = P.sampled_pair_stats(vectors, "entity_key", sample_entities, seed)
+    return stats.select(
+        F.when((F.col("n_entities") >= 2) & (F.col("pair_weight") > 0),
+               F.col("total") / F.col("pair_weight")).alias("avg_distance_estimate"),
+        (F.col("n_sampled") * (F.col("n_sampled") - 1) / 2).cast("long").alias("n_pairs_used"))
