@@ -28,6 +28,6 @@ select (e.n * e.n)::bigint as count,
        case when e.n * e.n >= 2 then sqrt(greatest(
            (2 * coalesce(a.s2, 0) - (2 * coalesce(a.s1, 0)) * (2 * coalesce(a.s1, 0)) / (e.n * e.n))
            / (e.n * e.n - 1), 0)) end as stddev,
-       case when e.n >= 1 then 0.0 end as min,
+       case when e.n >= 1 then 0.0::double end as min,
        case when e.n >= 1 then coalesce(a.mx, 0.0) end as max
 from ents e cross join agg a

@@ -29,7 +29,7 @@ agg as (
 select e.segment, 
        e.n::bigint as n_entities,
        (e.n * (e.n - 1) // 2)::bigint as n_pairs,
-       case when e.n >= 1 then 0.0 end as min_distance,
+       case when e.n >= 1 then 0.0::double end as min_distance,
        case when e.n >= 1 then coalesce(a.mx, 0.0) end as max_distance,
        coalesce(a.total, 0.0) as total_distance,
        case when e.n >= 2 then a.total / (e.n * (e.n - 1) // 2) end as avg_distance,
