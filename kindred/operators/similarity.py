@@ -185,23 +185,28 @@ def top_k_partners(entries: DataFrame, k: int) -> DataFrame:
 
 
 def sampled_cosine_entries(cells: DataFrame, threshold: float, seed: int = 42,
-                           oversampling: float = 10.0, slack: float = 0.8) -> DataFrame:
+                           relative_error: float = 0.1, oversampling: float = 16.0,
+                           slack: float = 0.8) -> DataFrame:
     """Column cosines estimated by sampling products, for pairs at or above ``threshold``.
 
     Dimension-independent sampling: with ``gamma = oversampling * ln(n_cols) /
-    threshold``, the product of a row's cells in columns i and j is kept with
-    probability ``p_i p_j``, ``p_c = min(1, sqrt(gamma) / |x_c|)``, and kept
-    products are scaled by ``1 / (min(sqrt(gamma), |x_i|) min(sqrt(gamma), |x_j|))``.
-    Columns with small norms are never sampled, so their cosines are exact;
-    the work saved is on the heavy columns, where most products are. Sampling
-    decisions hash (seed, row, i, j), so a rerun gives the same result.
+    (relative_error^2 * threshold)``, the product of a row's cells in columns
+    i and j is kept with probability ``p_i p_j``, ``p_c = min(1, sqrt(gamma) /
+    |x_c|)``, and kept products are scaled by ``1 / (min(sqrt(gamma), |x_i|)
+    min(sqrt(gamma), |x_j|))``. A pair with cosine at least ``threshold``
+    then keeps about ``gamma * threshold`` products or more, which puts its
+    estimate within ``relative_error`` with high probability. Columns with
+    small norms are never sampled, so their cosines are exact; the work saved
+    is on the heavy columns, where most products are. Sampling decisions hash
+    (seed, row, i, j), so a rerun gives the same result.
 
     Estimates are kept down to ``slack * threshold``, so that a pair truly at
     the threshold is not lost to an estimate that fell a little short.
     """
     norms = cells.groupBy("col").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     n_cols = cells.agg(F.count_distinct("col").alias("n"))
-    gamma = F.lit(oversampling) * F.log(F.greatest(F.col("n"), F.lit(2))) / F.lit(threshold)
+    gamma = (F.lit(oversampling) * F.log(F.greatest(F.col("n"), F.lit(2)))
+             / F.lit(relative_error * relative_error * threshold))
     scaled = norms.crossJoin(F.broadcast(n_cols)).select(
         "col", F.least(F.sqrt(gamma), F.col("norm")).alias("scale"),
         F.least(F.lit(1.0), F.sqrt(gamma) / F.col("norm")).alias("p"))
