@@ -23,23 +23,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.pairs import BLOCK_ROWS, pair_stats
+from kindred.operators.pairs import BLOCK_ROWS, distinct_vectors, pair_stats
 
 DISPERSION_COLUMNS = ["n_entities", "n_pairs", "min_distance", "max_distance", "total_distance",
                       "avg_distance", "normalized_avg_distance"]
 
 
 def _raw_parts(vectors: DataFrame, group_cols: Sequence[str], integral: bool, block_rows: int) -> DataFrame:
-    """Per group: N, total, sum of squares and max of the distinct-pair distances."""
-    counted = vectors.select(*group_cols, F.lit(1).cast("long").alias("_n"),
-                             F.lit(None).cast("double").alias("total"),
-                             F.lit(None).cast("double").alias("total_sq"),
-                             F.lit(None).cast("double").alias("max_distance"))
-    stats = pair_stats(vectors, group_cols, integral, block_rows).select(
+    """Per group: N, total, sum of squares and max of the distinct-pair distances.
+
+    N is the sum of the distinct items' weights, so the entities are not
+    counted again from the input.
+    """
+    items = distinct_vectors(vectors, group_cols)
+    counted = items.select(*group_cols, F.col("weight").cast("long").alias("_n"),
+                           F.lit(None).cast("double").alias("total"),
+                           F.lit(None).cast("double").alias("total_sq"),
+                           F.lit(None).cast("double").alias("max_distance"))
+    stats = pair_stats(items, group_cols, integral, block_rows).select(
         *group_cols, F.lit(0).cast("long").alias("_n"), "total", "total_sq", "max_distance")
     return counted.unionByName(stats).groupBy(*group_cols).agg(
-        F.sum("_n").alias("n_entities"), F.sum("total").alias("_total"),
-        F.sum("total_sq").alias("_total_sq"), F.max("max_distance").alias("_max"))
+        F.sum("_n").alias("n_entities"), exact_sum("total").alias("_total"),
+        exact_sum("total_sq").alias("_total_sq"), F.max("max_distance").alias("_max"))
+
+
+def exact_sum(col: str) -> Column:
+    """Sum of per-block doubles as fixed-point decimals, the same in any order.
+
+    Block sums carry at most 17 significant digits; with 10 decimal places
+    and 38 digits in all, totals up to 10^27 add up exactly, so the result
+    does not depend on how the pairs were partitioned.
+    """
+    return F.sum(F.col(col).cast("decimal(38,10)")).cast("double")
 
 
 def _n_pairs(n: Column) -> Column:

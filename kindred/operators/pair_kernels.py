@@ -12,6 +12,8 @@ exact integer, so distances are exact and ties compare exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 
@@ -94,15 +96,19 @@ def _pair_values(pdf: pd.DataFrame, integral: bool):
 
 
 def stats_kernel(key_cols: list[str], integral: bool):
-    """Weighted pair count, sum and sum of squares of distances, and the largest one."""
+    """Weighted pair count, sum and sum of squares of distances, and the largest one.
+
+    Sums are exactly rounded (``math.fsum``), so they do not depend on the
+    order in which the shuffle delivered the block's rows.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         d2, w = _pair_values(pdf, integral)
         d = np.sqrt(d2)
         out = _keys(pdf, key_cols)
         out.update(
             pair_weight=float(w.sum()),
-            total=float((w * d).sum()),
-            total_sq=float((w * d2).sum()),
+            total=math.fsum(w * d),
+            total_sq=math.fsum(w * d2),
             max_distance=float(d.max()) if len(d) else None,
         )
         return pd.DataFrame([out])

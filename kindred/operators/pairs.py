@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.operators import pair_kernels as K
+from kindred.operators.storage import checkpointed
 
 # Ship the kernels with the task itself, so Python workers need no installed copy
 # of this package.
@@ -52,9 +53,14 @@ def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = B
     sizes = items.groupBy(*g).agg(F.count(F.lit(1)).alias("_items")).select(
         *g, F.greatest(F.lit(1), F.ceil(F.col("_items") / F.lit(block_rows))).cast("int").alias("_blocks")
     )
-    a, s = items.alias("a"), sizes.alias("s")
-    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"s.{c}")) for c in g]
-    with_blocks = a.join(s, cond, "inner").select("a.*", "s._blocks")
+    if g == [_NO_GROUP]:
+        # One group: the size table is a single row, always safe to broadcast.
+        with_blocks = items.crossJoin(F.broadcast(sizes.select("_blocks")))
+    else:
+        # One row per group; Spark broadcasts it only when its measured size allows.
+        a, s = items.alias("a"), sizes.alias("s")
+        cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"s.{c}")) for c in g]
+        with_blocks = a.join(s, cond, "inner").select("a.*", "s._blocks")
     block = F.pmod(F.xxhash64(F.col("item_id")), F.col("_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     return (
@@ -73,7 +79,11 @@ def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = B
 
 def run_blocks(items: DataFrame, group_cols: Sequence[str], kernel: Callable[[list[str]], Callable],
                out_fields: list[T.StructField], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Apply ``kernel`` to every block pair; returns ``(*group_cols, *out_fields)``."""
+    """Apply ``kernel`` to every block pair; returns ``(*group_cols, *out_fields)``.
+
+    ``items`` is read twice (block counts, then the blocks themselves), so it
+    should be materialised, as ``distinct_vectors`` and ``entity_items`` do.
+    """
     items, g = _group_cols(items, group_cols)
     spark = items.sparkSession
     pairs = block_pairs(items.select(*g, "item_id", "weight", "indices", "values"), g, block_rows)
@@ -95,8 +105,13 @@ def run_blocks(items: DataFrame, group_cols: Sequence[str], kernel: Callable[[li
 
 
 def distinct_vectors(vectors: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Collapse entities with equal vectors into one weighted item per group."""
-    return (
+    """Collapse entities with equal vectors into one weighted item per group, materialised.
+
+    The items are the whole input of the quadratic stage; they are written once
+    to the checkpoint folder so that neither the block counts nor a retried
+    block pair recompute the encoding behind them.
+    """
+    return checkpointed(
         vectors.groupBy(*group_cols, "indices", "values")
         .agg(F.count(F.lit(1)).alias("weight"))
         .withColumn("item_id", F.xxhash64("indices", "values"))
@@ -104,15 +119,18 @@ def distinct_vectors(vectors: DataFrame, group_cols: Sequence[str]) -> DataFrame
 
 
 def entity_items(vectors: DataFrame, key_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """One item per entity (weight 1), identified by its key."""
-    return vectors.select(*group_cols, F.col(key_col).alias("item_id"), F.lit(1).cast("long").alias("weight"),
-                          "indices", "values")
+    """One item per entity (weight 1), identified by its key, materialised."""
+    return checkpointed(
+        vectors.select(*group_cols, F.col(key_col).alias("item_id"), F.lit(1).cast("long").alias("weight"),
+                       "indices", "values"))
 
 
-def pair_stats(vectors: DataFrame, group_cols: Sequence[str] = (), integral: bool = True,
+def pair_stats(items: DataFrame, group_cols: Sequence[str] = (), integral: bool = True,
                block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per group over distinct-vector pairs: weighted pair count, sum, sum of squares, max."""
-    items = distinct_vectors(vectors, group_cols)
+    """Per group over item pairs: weighted pair count, sum, sum of squares, max.
+
+    ``items`` come from ``distinct_vectors``.
+    """
     fields = [T.StructField("pair_weight", T.DoubleType()), T.StructField("total", T.DoubleType()),
               T.StructField("total_sq", T.DoubleType()), T.StructField("max_distance", T.DoubleType())]
     return run_blocks(items, group_cols, lambda g: K.stats_kernel(g, integral), fields, block_rows)
@@ -236,8 +254,8 @@ def sampled_pair_stats(vectors: DataFrame, key_col: str, sample_entities: int, s
     pi = F.least(F.lit(1.0), p0 * F.greatest(F.lit(1.0), F.col("_norm") / F.greatest(F.col("_median"), F.lit(1e-12))))
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("item_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     judged = normed.crossJoin(F.broadcast(scale)).withColumn("_pi", pi)
-    kept = judged.where(u < F.col("_pi")).select("item_id", (1.0 / F.col("_pi")).alias("weight"),
-                                                 "indices", "values")
+    kept = checkpointed(judged.where(u < F.col("_pi")).select(
+        "item_id", (1.0 / F.col("_pi")).alias("weight"), "indices", "values"))
     fields = [T.StructField("pair_weight", T.DoubleType()), T.StructField("total", T.DoubleType()),
               T.StructField("total_sq", T.DoubleType()), T.StructField("max_distance", T.DoubleType())]
     stats = run_blocks(kept, (), lambda g: K.stats_kernel(g, integral), fields, block_rows).agg(
