@@ -215,3 +215,20 @@ def sparse_map(indices: Column | str, values: Column | str) -> Column:
     i = F.col(indices) if isinstance(indices, str) else indices
     v = F.col(values) if isinstance(values, str) else values
     return F.map_from_arrays(i, v)
+
+
+def sum_vectors_by_key(df: DataFrame, key: str, vector_col: str, out_col: str = "features") -> DataFrame:
+    """Element-wise sum of equally long ``array<double>`` vectors per key: ``(key, out_col)``.
+
+    Elements are summed per (key, position) with a map-side partial aggregate
+    before the shuffle, so a key holding a third of the rows sends one partial
+    sum per position and task, never its rows. Zero sums are kept, so every
+    result is as long as the inputs; vectors of different lengths fail.
+    """
+    lengths = df.groupBy(key).agg(F.min(F.size(vector_col)).alias("_lo"), F.max(F.size(vector_col)).alias("_hi"))
+    cells = df.select(key, F.posexplode(vector_col).alias("_pos", "_v"))
+    sums = cells.groupBy(key, "_pos").agg(F.sum("_v").cast("double").alias("_v"))
+    vectors = sums.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "_v"))).alias("_cells"))
+    checked = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(F.lit("vectors of different lengths")))
+    return vectors.join(lengths, key).select(
+        key, F.coalesce(checked.cast("array<double>"), F.col("_cells._v")).alias(out_col))

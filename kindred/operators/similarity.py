@@ -145,7 +145,7 @@ def cosine_entries(gram: DataFrame) -> DataFrame:
     )
 
 
-def max_entry(entries: DataFrame) -> DataFrame:
+def max_similarity(entries: DataFrame) -> DataFrame:
     """The entry with the largest cosine, ties to the lowest (i, j); empty if none.
 
     ``limit`` after ``orderBy`` is a per-partition top-1 merged once.
@@ -153,7 +153,7 @@ def max_entry(entries: DataFrame) -> DataFrame:
     return entries.orderBy(F.desc("cosine"), F.asc("i"), F.asc("j")).limit(1)
 
 
-def mean_entry(entries: DataFrame) -> DataFrame:
+def mean_similarity(entries: DataFrame) -> DataFrame:
     """``(n_entries, mean_cosine)``; the mean is NULL without entries."""
     return entries.agg(F.count(F.lit(1)).alias("n_entries"), F.avg("cosine").alias("mean_cosine"))
 
@@ -221,3 +221,19 @@ def sampled_cosine_entries(cells: DataFrame, threshold: float, seed: int = 42,
         F.sum(F.col("va") * F.col("vb") / (F.col("sa") * F.col("sb"))).alias("cosine"))
     return estimate.where(F.col("cosine") >= F.lit(slack * threshold)).select(
         "i", "j", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cosine"))).alias("cosine"))
+
+
+def matrix_shape(rows: DataFrame, features_col: str = "features", index_col: str = "row_id") -> DataFrame:
+    """``(n_rows, n_cols)``: largest row index + 1 (0 without rows) and the widest row."""
+    return rows.agg(F.coalesce(F.max(index_col) + 1, F.lit(0)).cast("long").alias("n_rows"),
+                    F.coalesce(F.max(F.size(features_col)), F.lit(0)).cast("int").alias("n_cols"))
+
+
+def column_similarities(rows: DataFrame, width: int, features_col: str = "features") -> DataFrame:
+    """Exact cosine entries ``(i, j, cosine)`` of valid dense rows of ``width`` numbers.
+
+    Rows that are NULL, of another width, or hold NULL or non-finite numbers
+    are left out (``split_rows`` names them).
+    """
+    valid, _ = split_rows(rows, features_col, width)
+    return cosine_entries(dense_gram(valid, features_col, width))

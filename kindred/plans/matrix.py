@@ -76,12 +76,12 @@ def column_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most similar column pair; no row without entries."""
-    return S.max_entry(column_similarities(spark, data_dir))
+    return S.max_similarity(column_similarities(spark, data_dir))
 
 
 def mean_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(n_entries, mean_cosine)`` over the stored entries."""
-    return S.mean_entry(column_similarities(spark, data_dir))
+    return S.mean_similarity(column_similarities(spark, data_dir))
 
 
 def similarity_above_threshold(spark: SparkSession, data_dir: str,

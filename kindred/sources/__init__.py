@@ -1,5 +1,5 @@
 """Input tables: explicit schemas and readers."""
 
-from kindred.sources.tables import SCHEMAS, read_table, table_path
+from kindred.sources.tables import SCHEMAS, observations, read_table, row_matrix, table_path
 
-__all__ = ["SCHEMAS", "read_table", "table_path"]
+__all__ = ["SCHEMAS", "observations", "read_table", "row_matrix", "table_path"]

@@ -100,3 +100,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def observations(df: DataFrame, id_col: str, category_col: str) -> DataFrame:
+    """Any table as the long ``(id, category)`` input of encoding; repeated rows are kept."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.col(id_col).alias("id"), F.col(category_col).cast("string").alias("category"))
+
+
+def row_matrix(df: DataFrame, index_col: str, vector_col: str) -> DataFrame:
+    """Any table of indexed numeric rows as a matrix ``(row_id bigint, features array<double>)``.
+
+    Rows that share an index stay separate rows of the matrix.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(F.col(index_col).cast("long").alias("row_id"),
+                     F.col(vector_col).cast("array<double>").alias("features"))

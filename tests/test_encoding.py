@@ -113,3 +113,22 @@ def test_dense_vectors_match_sparse_counts(spark):
     sums = vectors.select("id", F.aggregate("values", F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert {r["id"]: r["s"] for r in sums.collect()} == {
         "id_0": 1.0, "id_1": 1.0, "id_2": 1.0, "id_3": 1.0, "id_4": 1.0, "id_5": 2.0}
+
+
+def test_sum_vectors_by_key(spark):
+    df = spark.createDataFrame([("p", [1.0, 0.0]), ("p", [0.0, 2.0]), ("q", [0.0, 0.0])], "k string, v array<double>")
+    got = {r["k"]: r["features"] for r in E.sum_vectors_by_key(df, "k", "v").collect()}
+    assert got == {"p": [1.0, 2.0], "q": [0.0, 0.0]}
+    ragged = spark.createDataFrame([("p", [1.0]), ("p", [1.0, 2.0])], "k string, v array<double>")
+    with pytest.raises(PySparkException):
+        E.sum_vectors_by_key(ragged, "k", "v").collect()
+
+
+def test_table_adapters(spark):
+    from kindred.sources import observations as as_observations
+    from kindred.sources import row_matrix
+
+    obs = as_observations(spark.createDataFrame([(1, "x")], "u bigint, t string"), "u", "t")
+    assert obs.columns == ["id", "category"]
+    m = row_matrix(spark.createDataFrame([(3, [1.0])], "r int, f array<float>"), "r", "f")
+    assert m.schema.simpleString() == "struct<row_id:bigint,features:array<double>>"

@@ -36,9 +36,9 @@ def test_reference_example(spark, dense):
     assert close(got[(1, 2)], 36 / math.sqrt(29 * 45))
     table = S.cosine_entries(S.dense_gram(rows_df(spark, [(0, [1.0, 2.0, 3.0]), (1, [4.0, 5.0, 6.0])]),
                                           "features", 3))
-    best = S.max_entry(table).first()
+    best = S.max_similarity(table).first()
     assert (best["i"], best["j"]) == (1, 2)
-    assert round(S.mean_entry(table).first()["mean_cosine"], 9) == 0.987854329
+    assert round(S.mean_similarity(table).first()["mean_cosine"], 9) == 0.987854329
 
 
 @pytest.mark.parametrize("dense", [True, False])
@@ -57,10 +57,10 @@ def test_edge_cases(spark, rows, width, expected, dense):
 
 def test_ties_and_empty_summaries(spark):
     table = S.cosine_entries(S.dense_gram(rows_df(spark, [(0, [1.0, 1.0, 1.0])]), "features", 3))
-    assert tuple(S.max_entry(table).first())[:2] == (0, 1)
+    assert tuple(S.max_similarity(table).first())[:2] == (0, 1)
     none = S.cosine_entries(S.dense_gram(rows_df(spark, [(0, [1.0, 0.0]), (1, [0.0, 1.0])]), "features", 2))
-    assert S.max_entry(none).count() == 0
-    assert S.mean_entry(none).first()["mean_cosine"] is None
+    assert S.max_similarity(none).count() == 0
+    assert S.mean_similarity(none).first()["mean_cosine"] is None
 
 
 def test_bad_rows_are_set_aside(spark):
@@ -121,3 +121,10 @@ def test_sampled_cosines_keep_every_pair_above_threshold(spark):
     for k in above:
         assert k in approx and abs(approx[k] - exact[k]) <= 0.1 * exact[k]
     assert all(-1.0 <= v <= 1.0 for v in approx.values())
+
+
+def test_shape_and_column_similarities(spark):
+    rows = rows_df(spark, [(0, [1.0, 2.0, 3.0]), (6, [4.0, 5.0, 6.0])])
+    assert tuple(S.matrix_shape(rows).first()) == (7, 3)
+    got = {(r["i"], r["j"]) for r in S.column_similarities(rows, 3).collect()}
+    assert got == {(0, 1), (0, 2), (1, 2)}
