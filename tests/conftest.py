@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -33,8 +32,3 @@ def data_root():
 def scratch_dir():
     return tempfile.mkdtemp(prefix="kindred-test-run-")
 
-
-def close(a, b, rel=1e-9, abs_=1e-9):
-    if a is None or b is None:
-        return a is None and b is None
-    return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)

@@ -12,7 +12,7 @@ from kindred.operators import dispersion as D
 from kindred.operators import encoding as E
 from kindred.operators import pairs as P
 
-from conftest import close
+from numeric_checks import close
 
 F1_ROWS = [("id_0", "a"), ("id_1", "b"), ("id_2", "c"), ("id_3", "a"), ("id_4", "a"),
            ("id_5", "c"), ("id_5", "a")]

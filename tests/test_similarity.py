@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators import similarity as S
 
-from conftest import close
+from numeric_checks import close
 
 
 def rows_df(spark, rows):

@@ -10,7 +10,7 @@ import pytest
 from kindred.plans import matrix, observations, profiles, shared_tables, tags
 from kindred.plans.oracles import oracle_queries
 
-from conftest import close
+from numeric_checks import close
 
 MODULES = [observations, matrix, tags, profiles, shared_tables]
 SCALES = ["sf0.001", "odd"]
