@@ -35,6 +35,12 @@ from kindred.operators.storage import checkpointed
 cloudpickle.register_pickle_by_value(K)
 
 BLOCK_ROWS = 1024
+# Kernels that return a few rows per block pair may use larger blocks for large
+# groups: the shuffle copies every item once per block of its group, so bigger
+# blocks mean fewer copies, while a block pair's distance matrix stays within
+# MAX_BLOCK_ROWS^2 doubles (32 MB).
+MAX_BLOCK_ROWS = 2048
+TARGET_BLOCKS = 64
 _NO_GROUP = "_all"
 
 
@@ -44,14 +50,20 @@ def _group_cols(items: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame,
     return items.withColumn(_NO_GROUP, F.lit(0)), [_NO_GROUP]
 
 
-def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = BLOCK_ROWS,
+                max_block_rows: int | None = None) -> DataFrame:
     """Copy each item to the block pairs of its group, tagged with its side.
 
-    Adds ``_p``, ``_q`` (block pair) and ``_side`` (0 diagonal, 1 left, 2 right).
+    A group of n items uses blocks of ``block_rows`` items, or up to
+    ``max_block_rows`` when n exceeds ``TARGET_BLOCKS`` blocks of the
+    smaller size. Adds ``_p``, ``_q`` (block pair) and ``_side`` (0 diagonal,
+    1 left, 2 right).
     """
     g = list(group_cols)
+    largest = max(block_rows, max_block_rows or block_rows)
+    per_block = F.least(F.lit(largest), F.greatest(F.lit(block_rows), F.ceil(F.col("_items") / TARGET_BLOCKS)))
     sizes = items.groupBy(*g).agg(F.count(F.lit(1)).alias("_items")).select(
-        *g, F.greatest(F.lit(1), F.ceil(F.col("_items") / F.lit(block_rows))).cast("int").alias("_blocks")
+        *g, F.greatest(F.lit(1), F.ceil(F.col("_items") / per_block)).cast("int").alias("_blocks")
     )
     if g == [_NO_GROUP]:
         # One group: the size table is a single row, always safe to broadcast.
@@ -78,7 +90,8 @@ def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = B
 
 
 def run_blocks(items: DataFrame, group_cols: Sequence[str], kernel: Callable[[list[str]], Callable],
-               out_fields: list[T.StructField], block_rows: int = BLOCK_ROWS) -> DataFrame:
+               out_fields: list[T.StructField], block_rows: int = BLOCK_ROWS,
+               max_block_rows: int | None = None) -> DataFrame:
     """Apply ``kernel`` to every block pair; returns ``(*group_cols, *out_fields)``.
 
     ``items`` is read twice (block counts, then the blocks themselves), so it
@@ -86,7 +99,7 @@ def run_blocks(items: DataFrame, group_cols: Sequence[str], kernel: Callable[[li
     """
     items, g = _group_cols(items, group_cols)
     spark = items.sparkSession
-    pairs = block_pairs(items.select(*g, "item_id", "weight", "indices", "values"), g, block_rows)
+    pairs = block_pairs(items.select(*g, "item_id", "weight", "indices", "values"), g, block_rows, max_block_rows)
     key_fields = [items.schema[c] for c in g]
     schema = T.StructType([*key_fields, *out_fields])
     # The work per block pair is quadratic while its input is small, so the
@@ -133,7 +146,8 @@ def pair_stats(items: DataFrame, group_cols: Sequence[str] = (), integral: bool
     """
     fields = [T.StructField("pair_weight", T.DoubleType()), T.StructField("total", T.DoubleType()),
               T.StructField("total_sq", T.DoubleType()), T.StructField("max_distance", T.DoubleType())]
-    return run_blocks(items, group_cols, lambda g: K.stats_kernel(g, integral), fields, block_rows)
+    return run_blocks(items, group_cols, lambda g: K.stats_kernel(g, integral), fields, block_rows,
+                      MAX_BLOCK_ROWS)
 
 
 def pair_histogram(vectors: DataFrame, group_cols: Sequence[str] = (), integral: bool = True,
@@ -141,7 +155,8 @@ def pair_histogram(vectors: DataFrame, group_cols: Sequence[str] = (), integral:
     """Pairs of distinct entities per unit-wide distance bucket ``floor(distance)``."""
     items = distinct_vectors(vectors, group_cols)
     fields = [T.StructField("bucket", T.LongType()), T.StructField("n", T.LongType())]
-    measured = run_blocks(items, group_cols, lambda g: K.histogram_kernel(g, integral), fields, block_rows)
+    measured = run_blocks(items, group_cols, lambda g: K.histogram_kernel(g, integral), fields, block_rows,
+                          MAX_BLOCK_ROWS)
     equal = items.where(F.col("weight") > 1).select(
         *group_cols, F.lit(0).cast("long").alias("bucket"),
         (F.col("weight") * (F.col("weight") - 1) / 2).cast("long").alias("n"))
@@ -159,7 +174,7 @@ def pair_quantile_summary(vectors: DataFrame, group_cols: Sequence[str] = (), in
     items = distinct_vectors(vectors, group_cols)
     fields = [T.StructField("value", T.DoubleType()), T.StructField("weight", T.DoubleType())]
     measured = run_blocks(items, group_cols, lambda g: K.summary_kernel(g, integral, rank_error),
-                          fields, block_rows)
+                          fields, block_rows, MAX_BLOCK_ROWS)
     equal = items.where(F.col("weight") > 1).select(
         *group_cols, F.lit(0.0).alias("value"),
         (F.col("weight") * (F.col("weight") - 1) / 2).alias("weight"))
@@ -258,7 +273,7 @@ def sampled_pair_stats(vectors: DataFrame, key_col: str, sample_entities: int, s
         "item_id", (1.0 / F.col("_pi")).alias("weight"), "indices", "values"))
     fields = [T.StructField("pair_weight", T.DoubleType()), T.StructField("total", T.DoubleType()),
               T.StructField("total_sq", T.DoubleType()), T.StructField("max_distance", T.DoubleType())]
-    stats = run_blocks(kept, (), lambda g: K.stats_kernel(g, integral), fields, block_rows).agg(
+    stats = run_blocks(kept, (), lambda g: K.stats_kernel(g, integral), fields, block_rows, MAX_BLOCK_ROWS).agg(
         F.sum("pair_weight").alias("pair_weight"), F.sum("total").alias("total"))
     counts = scale.select(F.col("_n").alias("n_entities")).crossJoin(
         kept.agg(F.count(F.lit(1)).alias("n_sampled")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators import similarity as S
-from kindred.operators.storage import new_run_dir
+from kindred.operators.storage import checkpointed, new_run_dir
 from kindred.sources.tables import read_table
 
 MATRIX_WIDTH = 48
@@ -121,7 +121,9 @@ def column_similarity_report(spark: SparkSession, data_dir: str, out_dir: str |
 def embedding_column_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine entries between embedding dimensions, flagging the maximum and repeating the mean."""
     valid, _ = S.split_rows(read_table(spark, data_dir, "embeddings"), "embedding", EMBEDDING_WIDTH)
-    entries = S.cosine_entries(S.dense_gram(valid, "embedding", EMBEDDING_WIDTH))
+    # The entries feed both the output and its summary; materialise them once
+    # instead of scanning the matrix twice.
+    entries = checkpointed(S.cosine_entries(S.dense_gram(valid, "embedding", EMBEDDING_WIDTH)))
     summary = S.similarity_summary(entries).select("max_i", "max_j", "mean_cosine")
     return entries.crossJoin(F.broadcast(summary)).select(
         "i", "j", "cosine",

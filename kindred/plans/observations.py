@@ -191,14 +191,21 @@ def pair_squared_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All N*N ordered pairs, self pairs included, with their distance."""
+    """All N*N ordered pairs, self pairs included, with their distance.
+
+    Each unordered pair is measured once and emitted in both directions by
+    the same pass, so the pair kernel never runs twice.
+    """
     _, vectors = observation_vectors(spark, data_dir)
-    pairs = P.all_pairs(vectors, "entity_key").select(
-        "id_a", "id_b", F.sqrt("squared_distance").alias("distance"))
-    swapped = pairs.select(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"), "distance")
+    pairs = P.all_pairs(vectors, "entity_key")
+    distance = F.sqrt("squared_distance")
+    both = F.array(F.struct(F.col("id_a").alias("a"), F.col("id_b").alias("b"), distance.alias("d")),
+                   F.struct(F.col("id_b").alias("a"), F.col("id_a").alias("b"), distance.alias("d")))
+    directed = pairs.select(F.explode(both).alias("p")).select(
+        F.col("p.a").alias("id_a"), F.col("p.b").alias("id_b"), F.col("p.d").alias("distance"))
     selves = vectors.select(F.col("entity_key").alias("id_a"), F.col("entity_key").alias("id_b"),
                             F.lit(0.0).alias("distance"))
-    return pairs.unionByName(swapped).unionByName(selves)
+    return directed.unionByName(selves)
 
 
 def nearest_entities_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
