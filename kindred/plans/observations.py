@@ -386,3 +386,53 @@ def approx_average_distance_sampled(spark: SparkSession, data_dir: str, sample_e
         F.when((F.col("n_entities") >= 2) & (F.col("pair_weight") > 0),
                F.col("total") / F.col("pair_weight")).alias("avg_distance_estimate"),
         (F.col("n_sampled") * (F.col("n_sampled") - 1) / 2).cast("long").alias("n_pairs_used"))
+
+
+def dispersion_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispersion within each profile tier, tier values exact and NULL as its own group.
+
+    Entities without a profile are left out; the vocabulary is fitted once
+    over all kept observations.
+    """
+    _, vectors = observation_vectors(spark, data_dir)
+    profiles = read_table(spark, data_dir, "entity_profiles").select("entity_key", "tier")
+    return D.dispersion(vectors.join(profiles, "entity_key"), ["tier"])
+
+
+DRIFT_FROM_MONTH = "2026-01-01"
+DRIFT_TO_MONTH = "2026-03-01"
+
+
+def entity_drift(spark: SparkSession, data_dir: str, from_month: str = DRIFT_FROM_MONTH,
+                 to_month: str = DRIFT_TO_MONTH) -> DataFrame:
+    """How far each entity's label mix moved between two calendar months (UTC).
+
+    Per entity seen in either month: its rows in each month and the Euclidean
+    distance between its two count vectors (an absent month counts as all
+    zeros). Distances do not depend on label positions, so the vectors are
+    kept as label-to-count maps and no vocabulary is needed; the work is one
+    pass over the rows and one join by entity.
+    """
+    obs = labelled_observations(spark, data_dir).where(F.col("observed_at").isNotNull())
+    month = F.to_date(F.date_trunc("month", F.convert_timezone(
+        F.current_timezone(), F.lit("UTC"), F.col("observed_at").cast("timestamp_ntz"))))
+    picked = obs.withColumn("month", month).where(F.col("month").isin(F.to_date(F.lit(from_month)),
+                                                                      F.to_date(F.lit(to_month))))
+    counts = E.label_counts(picked, ["month", "entity_key"], "label")
+    maps = counts.groupBy("month", "entity_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", F.col("n").cast("double")))).alias("counts"),
+        F.sum("n").alias("n_rows"))
+    a = maps.where(F.col("month") == F.to_date(F.lit(from_month))).select(
+        "entity_key", F.col("counts").alias("a"), F.col("n_rows").alias("n_from"))
+    b = maps.where(F.col("month") == F.to_date(F.lit(to_month))).select(
+        "entity_key", F.col("counts").alias("b"), F.col("n_rows").alias("n_to"))
+    empty = F.create_map().cast("map<string,double>")
+    joined = a.join(b, "entity_key", "full_outer")
+    from kindred.functions.vectors import map_squared_distance
+
+    return joined.select(
+        "entity_key",
+        F.coalesce("n_from", F.lit(0)).cast("long").alias("n_from"),
+        F.coalesce("n_to", F.lit(0)).cast("long").alias("n_to"),
+        F.sqrt(map_squared_distance(F.coalesce("a", empty), F.coalesce("b", empty))).alias("drift"),
+    )
