@@ -1,4 +1,4 @@
-"""Pair distances and their aggregates, against the reference example and brute force."""
+"""Pair distances and their aggregates, against a worked example and brute force."""
 
 import itertools
 import math
@@ -48,7 +48,7 @@ def brute(rows):
     return ents, d, d[iu]
 
 
-def test_reference_example_aggregates(spark):
+def test_worked_example_aggregates(spark):
     v = vectors_of(spark, F1_ROWS)
     r = D.dispersion(v).first()
     assert (r["n_entities"], r["n_pairs"]) == (6, 15)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kindred.functions.labels import fill_missing
 from kindred.operators import encoding as E
 
-# The reference example: six ids described by three categories.
+# Worked example: six ids described by three categories.
 F1_ROWS = [("id_0", "a"), ("id_1", "b"), ("id_2", "c"), ("id_3", "a"), ("id_4", "a"),
            ("id_5", "c"), ("id_5", "a")]
 

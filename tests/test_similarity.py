@@ -1,4 +1,4 @@
-"""Column cosine similarity against the reference example, edge cases and MLlib."""
+"""Column cosine similarity against a worked example, edge cases and MLlib."""
 
 import math
 import random
@@ -29,7 +29,7 @@ def entries(spark, rows, width, dense=True):
 
 
 @pytest.mark.parametrize("dense", [True, False])
-def test_reference_example(spark, dense):
+def test_worked_example(spark, dense):
     got = entries(spark, [(0, [1.0, 2.0, 3.0]), (6, [4.0, 5.0, 6.0])], 3, dense)
     assert close(got[(0, 1)], 22 / math.sqrt(17 * 29))
     assert close(got[(0, 2)], 27 / math.sqrt(17 * 45))

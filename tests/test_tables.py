@@ -1,4 +1,4 @@
-"""Every query with reference SQL, run on the small and the odd tables and compared with DuckDB."""
+"""Every query with a SQL statement of its result, run on the small and the odd tables and compared with DuckDB."""
 
 import datetime as dt
 import math
