@@ -68,7 +68,7 @@ def sort_key(row):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_its_sql(spark, data_root, scale, name):
     path = data_dir(data_root, scale)
     got = sorted((tuple(normal(x) for x in r) for r in query(name)(spark, path).collect()), key=sort_key)
     want = sorted((tuple(normal(x) for x in r) for r in duck(path).execute(oracle_queries()[name]).fetchall()),
