@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.labels import MISSING_TOKEN, fill_missing
+from kindred.functions.vectors import map_squared_distance
 from kindred.operators import dispersion as D
 from kindred.operators import encoding as E
 from kindred.operators import pairs as P
@@ -399,6 +400,19 @@ def dispersion_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dispersion(vectors.join(profiles, "entity_key"), ["tier"])
 
 
+def segment_tier_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispersion within each (segment, tier) cell of the profiles.
+
+    Shows which combinations hold entities with alike label mixes. Values are
+    taken exactly (a NULL tier is its own cell); entities without a profile
+    are left out and the vocabulary is fitted once over all kept observations.
+    The profile side is one row per entity, so the join keeps each entity once.
+    """
+    _, vectors = observation_vectors(spark, data_dir)
+    profiles = read_table(spark, data_dir, "entity_profiles").select("entity_key", "segment", "tier")
+    return D.dispersion(vectors.join(profiles, "entity_key"), ["segment", "tier"])
+
+
 DRIFT_FROM_MONTH = "2026-01-01"
 DRIFT_TO_MONTH = "2026-03-01"
 
@@ -428,8 +442,6 @@ def entity_drift(spark: SparkSession, data_dir: str, from_month: str = DRIFT_FRO
         "entity_key", F.col("counts").alias("b"), F.col("n_rows").alias("n_to"))
     empty = F.create_map().cast("map<string,double>")
     joined = a.join(b, "entity_key", "full_outer")
-    from kindred.functions.vectors import map_squared_distance
-
     return joined.select(
         "entity_key",
         F.coalesce("n_from", F.lit(0)).cast("long").alias("n_from"),
