@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.labels import MISSING_TOKEN, fill_missing
+from kindred.functions.labels import MISSING_TOKEN, clean_label, fill_missing
 from kindred.functions.vectors import map_squared_distance
 from kindred.operators import dispersion as D
 from kindred.operators import encoding as E
@@ -413,6 +413,24 @@ def segment_tier_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dispersion(vectors.join(profiles, "entity_key"), ["segment", "tier"])
 
 
+def label_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labels would merge if Unicode form, case and padding were ignored.
+
+    One row per cleaned label (see ``clean_label``): how many distinct labels
+    map to it, their rows, and the rows whose label would change. The number
+    of rows is the vocabulary size after cleaning; the sum of ``n_variants``
+    is the size before. Rows are counted per label first, so the shuffle and
+    the Python normaliser see one row per distinct label, not per observation.
+    """
+    per_label = labelled_observations(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    cleaned = per_label.withColumn("clean_label", clean_label("label"))
+    return cleaned.groupBy("clean_label").agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("label") != F.col("clean_label"), F.col("n")).otherwise(F.lit(0))).alias("n_rows_changed"),
+    )
+
+
 DRIFT_FROM_MONTH = "2026-01-01"
 DRIFT_TO_MONTH = "2026-03-01"
 

@@ -132,3 +132,41 @@ def test_table_adapters(spark):
     assert obs.columns == ["id", "category"]
     m = row_matrix(spark.createDataFrame([(3, [1.0])], "r int, f array<float>"), "r", "f")
     assert m.schema.simpleString() == "struct<row_id:bigint,features:array<double>>"
+
+
+def test_label_cleaning_report_matches_brute_force(spark, scratch_dir):
+    import collections
+    import os
+    import unicodedata
+
+    from kindred.functions.labels import clean_label
+    from kindred.plans import observations as plans
+    from kindred.sources.tables import OBSERVATIONS
+
+    composed, decomposed = "caf\u00e9", "cafe\u0301"
+    categories = [composed, decomposed, "Café", " café", "café ", "CAFÉ", "tea", "tea",
+                  None, "", "   ", "NA", "Tea ", "x" * 5000, "X" * 5000]
+    rows = [(i, f"e{i % 4}", c, None, None, "web") for i, c in enumerate(categories)]
+    rows.append((99, None, "dropped", None, None, "web"))
+    path = os.path.join(scratch_dir, "labels")
+    os.makedirs(path)
+    spark.createDataFrame(rows, OBSERVATIONS).write.parquet(os.path.join(path, "observations.parquet"))
+
+    def brute(v):
+        cleaned = unicodedata.normalize("NFC", v).lower().strip(" ") if v is not None else ""
+        return cleaned or "NA"
+
+    raw = collections.Counter((c if c else "NA") for _, k, c, *_ in rows if k is not None)
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for label, n in raw.items():
+        cell = want[brute(label)]
+        cell[0] += 1
+        cell[1] += n
+        cell[2] += n if label != brute(label) else 0
+    got = {r.clean_label: [r.n_variants, r.n_rows, r.n_rows_changed]
+           for r in plans.label_cleaning_report(spark, path).collect()}
+    assert got == dict(want)
+    assert got["café"] == [6, 6, 5]
+    assert got["x" * 5000] == [2, 2, 1]
+    one = spark.createDataFrame([(decomposed,)], "v string").select(clean_label("v").alias("c")).first().c
+    assert one == composed
