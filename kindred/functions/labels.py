@@ -35,7 +35,8 @@ def clean_label(col: Column | str, token: str = MISSING_TOKEN) -> Column:
     """The label a value gets once Unicode form, case and padding are ignored.
 
     NFC first (a decomposed accent equals the composed one), then lower case,
-    then spaces trimmed from both ends; a value left empty becomes ``token``.
+    then spaces trimmed from both ends; a value left empty becomes ``token``,
+    and ``token`` itself (the missing label) stays as it is.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return fill_missing(F.trim(F.lower(nfc(c))), token)
+    return F.when(c == F.lit(token), F.lit(token)).otherwise(fill_missing(F.trim(F.lower(nfc(c))), token))

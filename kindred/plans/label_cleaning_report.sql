@@ -5,7 +5,9 @@ with kept as (
 ),
 per_label as (select label, count(*) as n from kept group by label),
 cleaned as (
-    select label, n, coalesce(nullif(trim(lower(nfc_normalize(label))), ''), 'NA') as clean_label
+    select label, n,
+           case when label = 'NA' then 'NA'
+                else coalesce(nullif(trim(lower(nfc_normalize(label))), ''), 'NA') end as clean_label
     from per_label
 )
 select clean_label,

@@ -431,6 +431,24 @@ def label_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaned_label_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall dispersion with labels cleaned first (see ``clean_label``).
+
+    Set beside ``normalized_average_distance`` it shows how much of the spread
+    comes only from case, padding and Unicode variants of the same label.
+    Counts per (entity, label) are taken first; the cleaning runs on the
+    distinct labels and is joined back to those counts, never to raw rows.
+    The vocabulary orders the cleaned labels by their row counts.
+    """
+    counts = E.label_counts(labelled_observations(spark, data_dir), ["entity_key"], "label")
+    mapping = counts.select("label").distinct().withColumn("clean", clean_label("label"))
+    cleaned = (counts.join(mapping, "label")
+               .groupBy("entity_key", F.col("clean").alias("label")).agg(F.sum("n").alias("n")))
+    frequencies = cleaned.groupBy(F.col("label").alias("category")).agg(F.sum("n").alias("frequency"))
+    vocabulary = E.sequential_index(frequencies, [F.desc("frequency"), F.asc("category")], "category_index")
+    return D.dispersion(E.sparse_vectors(cleaned, ["entity_key"], vocabulary))
+
+
 DRIFT_FROM_MONTH = "2026-01-01"
 DRIFT_TO_MONTH = "2026-03-01"
 

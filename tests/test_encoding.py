@@ -145,7 +145,7 @@ def test_label_cleaning_report_matches_brute_force(spark, scratch_dir):
 
     composed, decomposed = "caf\u00e9", "cafe\u0301"
     categories = [composed, decomposed, "Café", " café", "café ", "CAFÉ", "tea", "tea",
-                  None, "", "   ", "NA", "Tea ", "x" * 5000, "X" * 5000]
+                  None, "", "   ", "NA", "na", " NA", "Tea ", "x" * 5000, "X" * 5000]
     rows = [(i, f"e{i % 4}", c, None, None, "web") for i, c in enumerate(categories)]
     rows.append((99, None, "dropped", None, None, "web"))
     path = os.path.join(scratch_dir, "labels")
@@ -153,8 +153,9 @@ def test_label_cleaning_report_matches_brute_force(spark, scratch_dir):
     spark.createDataFrame(rows, OBSERVATIONS).write.parquet(os.path.join(path, "observations.parquet"))
 
     def brute(v):
-        cleaned = unicodedata.normalize("NFC", v).lower().strip(" ") if v is not None else ""
-        return cleaned or "NA"
+        if v == "NA":
+            return v
+        return unicodedata.normalize("NFC", v).lower().strip(" ") or "NA"
 
     raw = collections.Counter((c if c else "NA") for _, k, c, *_ in rows if k is not None)
     want = collections.defaultdict(lambda: [0, 0, 0])
@@ -168,5 +169,6 @@ def test_label_cleaning_report_matches_brute_force(spark, scratch_dir):
     assert got == dict(want)
     assert got["café"] == [6, 6, 5]
     assert got["x" * 5000] == [2, 2, 1]
+    assert got["NA"] == [2, 4, 1] and got["na"] == [2, 2, 1]
     one = spark.createDataFrame([(decomposed,)], "v string").select(clean_label("v").alias("c")).first().c
     assert one == composed
