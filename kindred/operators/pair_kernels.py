@@ -95,6 +95,19 @@ def _pair_values(pdf: pd.DataFrame, integral: bool):
     return d2.ravel(), np.outer(wl, wr).ravel()
 
 
+def _exact_sum(x: np.ndarray, integral: bool) -> float:
+    """Correctly rounded sum of ``x``.
+
+    Integer-valued terms whose total cannot overflow are summed as int64,
+    which is exact and much cheaper than ``math.fsum``.
+    """
+    if integral and len(x):
+        top = float(x.max())
+        if top < 2.0 ** 53 and top * len(x) < 2.0 ** 62:
+            return float(x.astype(np.int64).sum())
+    return math.fsum(x)
+
+
 def stats_kernel(key_cols: list[str], integral: bool):
     """Weighted pair count, sum and sum of squares of distances, and the largest one.
 
@@ -108,7 +121,7 @@ def stats_kernel(key_cols: list[str], integral: bool):
         out.update(
             pair_weight=float(w.sum()),
             total=math.fsum(w * d),
-            total_sq=math.fsum(w * d2),
+            total_sq=_exact_sum(w * d2, integral),
             max_distance=float(d.max()) if len(d) else None,
         )
         return pd.DataFrame([out])

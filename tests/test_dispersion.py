@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kindred.operators import dispersion as D
 from kindred.operators import encoding as E
 from kindred.operators import pairs as P
+from kindred.operators.pair_kernels import _exact_sum
 
 from numeric_checks import close
 
@@ -172,3 +173,13 @@ def test_quantile_summary_rank_error(spark):
 def test_no_python_row_udf_in_the_plan(spark):
     plan = D.dispersion(vectors_of(spark, F1_ROWS))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
+
+
+def test_integer_pair_totals_are_exactly_rounded():
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        terms = rng.integers(0, 10**9, 2048).astype(float) * rng.integers(1, 1000, 2048)
+        assert _exact_sum(terms, True) == math.fsum(terms)
+    huge = np.array([2.0**60] * 8)
+    assert _exact_sum(huge, True) == math.fsum(huge)
+    assert _exact_sum(np.zeros(0), True) == 0.0
