@@ -7,7 +7,9 @@ the back-pointers from the whole word give its tokens. Two neighbouring tokens
 are compatible when merging the bytes of both by rank never joins bytes across
 their border. The cost grows with the length of a word, not with its square.
 
-Words repeat, so each Python worker keeps the tokens of the words it has met.
+Words repeat, so each Python worker keeps the tokens of the pieces it has met. A
+piece is what stands between two single spaces; the space belongs to the piece after
+it. A text in which white space touches such a space is split by the pattern instead.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words that a worker remembers, and the longest word that it remembers.
-CACHED_WORDS, CACHED_LENGTH = 300_000, 64
+#: Pieces that a worker remembers, and the longest piece that it remembers.
+CACHED_PIECES, CACHED_LENGTH = 500_000, 64
 NEVER = 1 << 60
 
 
@@ -66,7 +68,7 @@ class ByteBpe:
             self.joined[pair] = rank
             if self.parts[made] is None:
                 self.parts[made], self.rank[made] = pair, rank
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
 
         self.automaton = ahocorasick.Automaton()
         whole = [True] * size
@@ -83,6 +85,8 @@ class ByteBpe:
         )
         self.words_of = regex.compile(WORD_PATTERN).findall
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.sizes = [len(b) for b in self.bytes_of]
         lengths = np.array([len(b) for b in self.bytes_of], np.int64)
         self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths
         self.all_bytes = np.frombuffer(b"".join(self.bytes_of), np.uint8)
@@ -110,42 +114,69 @@ class ByteBpe:
             (a_path if a_end <= b_end else b_path).pop()
 
     def compatible(self, left: int, right: int) -> bool:
-        known = self._compatible.get((left, right))
-        if known is None:
-            if len(self._compatible) > 1_000_000:
-                self._compatible.clear()
-            known = self._compatible[left, right] = self._first_join(left, right) == NEVER
+        if len(self._compatible) > 2_000_000:
+            self._compatible.clear()
+        known = self._compatible[left << 32 | right] = self._first_join(left, right) == NEVER
         return known
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Tokens of one word, by the unique last token of each of its prefixes."""
         data = word.encode("utf-8").decode("latin-1")
-        last = [-1] * (len(data) + 1)
-        for end, (length, token) in self.automaton.iter(data):
-            end += 1
-            start = end - length
-            if last[end] < 0 and (not start or last[start] >= 0 and self.compatible(last[start], token)):
-                last[end] = token
-        tokens, end = [], len(data)
+        last, known = [-1] * (len(data) + 1), self._compatible.get
+        for at, (length, token) in self.automaton.iter(data):
+            if last[at + 1] < 0:
+                if length <= at:
+                    left = last[at + 1 - length]
+                    if left < 0:
+                        continue
+                    fits = known(left << 32 | token)
+                    if fits is None:
+                        fits = self.compatible(left, token)
+                    if not fits:
+                        continue
+                last[at + 1] = token
+        tokens, end, sizes = [], len(data), self.sizes
         while end:
-            tokens.append(last[end])
-            end -= len(self.bytes_of[last[end]])
-        return tuple(reversed(tokens))
+            token = last[end]
+            tokens.append(token)
+            end -= sizes[token]
+        tokens.reverse()
+        return tuple(tokens)
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        tokens = self.words.get(word)
+        if tokens is None:
+            tokens = self.encode_word(word)
+            if len(word) <= CACHED_LENGTH:
+                if len(self.words) >= CACHED_PIECES:
+                    self.words.clear()
+                self.words[word] = tokens
+        return tokens
+
+    def _piece(self, piece: str) -> tuple[int, ...] | None:
+        """Tokens of a piece with the space before it; None if white space touches that space or the next."""
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            return None
+        tokens = tuple(chain.from_iterable(map(self._word, self.words_of(" " + piece))))
+        if len(piece) <= CACHED_LENGTH:
+            if len(self.cache) >= CACHED_PIECES:
+                self.cache.clear()
+            self.cache[piece] = tokens
+        return tokens
 
-    def _words(self, text: str) -> list[tuple[int, ...]]:
-        words, cache = self.words_of(text), self.cache
-        found = list(map(cache.get, words))
+    def _plain(self, text: str) -> list[int]:
+        """Tokens of text without special tokens."""
+        first, *pieces = text.split(" ")
+        found = list(map(self.cache.get, pieces))
         if None in found:
             for i, tokens in enumerate(found):
-                if tokens is None:
-                    word = words[i]
-                    tokens = cache.get(word) or self.encode_word(word)
-                    if len(word) <= CACHED_LENGTH:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
-                        cache[word] = tokens
-                    found[i] = tokens
-        return found
+                if tokens is None and (tokens := self.cache.get(pieces[i]) or self._piece(pieces[i])) is None:
+                    return list(chain.from_iterable(map(self._word, self.words_of(text))))
+                found[i] = tokens
+        if pieces and first and first[-1].isspace():
+            return list(chain.from_iterable(map(self._word, self.words_of(text))))
+        start = chain.from_iterable(map(self._word, self.words_of(first)))
+        return [*start, *chain.from_iterable(found)]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; a special token's string in the text becomes its id."""
@@ -155,7 +186,7 @@ class ByteBpe:
             if i % 2:
                 tokens.append(self.special[piece])
             elif piece:
-                tokens.extend(chain.from_iterable(self._words(piece)))
+                tokens.extend(self._plain(piece))
         return tokens
 
     def decode_flat(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
