@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, mixing, pii, quality, token_counts, toxicity
+from kindred.llm import bpe, mixing, near_duplicates, pii, quality, repeated_passages, token_counts, toxicity
 
 #: Texts with more tokens do not fit a training sequence.
 TOKEN_LIMIT = 2048
@@ -116,3 +116,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a mixture with the target weights takes, and how often."""
     docs = table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
     return mixed(docs).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document and those removed because their passage stands in an earlier one."""
+    cut = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
