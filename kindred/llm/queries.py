@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, mixing, near_duplicates, pii, quality, repeated_passages, token_counts, toxicity
+from kindred.llm import bpe, embedding_duplicates, mixing, near_duplicates, pii, quality, repeated_passages, token_counts, toxicity
 
 #: Texts with more tokens do not fit a training sequence.
 TOKEN_LIMIT = 2048
@@ -127,3 +127,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document and those removed because their passage stands in an earlier one."""
     cut = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate class of every embedding, and whether it stays."""
+    return embedding_duplicates.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
