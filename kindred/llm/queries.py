@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, embedding_duplicates, mixing, near_duplicates, pii, quality, repeated_passages, token_counts, toxicity
+from kindred.llm import bpe, embedding_duplicates, mixing, near_duplicates, pii, quality, repeated_bytes, repeated_passages, token_counts, toxicity
 
 #: Texts with more tokens do not fit a training sequence.
 TOKEN_LIMIT = 2048
@@ -132,3 +132,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate class of every embedding, and whether it stays."""
     return embedding_duplicates.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document and those removed because a long string of them occurs elsewhere."""
+    cut = repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
