@@ -3,7 +3,6 @@
 from kindred.functions.labels import MISSING_TOKEN, fill_missing
 from kindred.functions.vectors import (
     euclidean_distance,
-    map_norm,
     map_squared_distance,
     one_hot,
     sparse_to_dense,
@@ -14,7 +13,6 @@ __all__ = [
     "MISSING_TOKEN",
     "fill_missing",
     "euclidean_distance",
-    "map_norm",
     "map_squared_distance",
     "one_hot",
     "sparse_to_dense",

@@ -58,7 +58,7 @@ def exact_sum(col: str) -> Column:
 
 
 def _n_pairs(n: Column) -> Column:
-    return (n * (n - 1) / 2).cast("long")
+    return F.shiftright((n * (n - 1)).cast("long"), 1)
 
 
 def dispersion(vectors: DataFrame, group_cols: Sequence[str] = (), integral: bool = True,

@@ -223,12 +223,14 @@ def sum_vectors_by_key(df: DataFrame, key: str, vector_col: str, out_col: str =
     Elements are summed per (key, position) with a map-side partial aggregate
     before the shuffle, so a key holding a third of the rows sends one partial
     sum per position and task, never its rows. Zero sums are kept, so every
-    result is as long as the inputs; vectors of different lengths fail.
+    result is as long as the inputs. NULL vectors and vectors of different lengths fail.
     """
-    lengths = df.groupBy(key).agg(F.min(F.size(vector_col)).alias("_lo"), F.max(F.size(vector_col)).alias("_hi"))
+    size = F.coalesce(F.when(F.col(vector_col).isNotNull(), F.size(vector_col)), F.lit(-1))
+    lengths = df.groupBy(key).agg(F.min(size).alias("_lo"), F.max(size).alias("_hi"))
     cells = df.select(key, F.posexplode(vector_col).alias("_pos", "_v"))
     sums = cells.groupBy(key, "_pos").agg(F.sum("_v").cast("double").alias("_v"))
     vectors = sums.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "_v"))).alias("_cells"))
-    checked = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(F.lit("vectors of different lengths")))
-    return vectors.join(lengths, key).select(
+    checked = F.when((F.col("_lo") != F.col("_hi")) | (F.col("_lo") < 0), F.raise_error(F.lit("NULL vectors or vectors of different lengths")))
+    vectors = vectors.withColumnRenamed(key, "_key")
+    return lengths.join(vectors, lengths[key].eqNullSafe(vectors["_key"]), "left").select(
         key, F.coalesce(checked.cast("array<double>"), F.col("_cells._v")).alias(out_col))

@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.functions.vectors import map_squared_distance
 from kindred.operators import pair_kernels as K
+from kindred.operators.ranking import sequential_index
 from kindred.operators.storage import checkpointed
 
 # Ship the kernels with the task itself, so Python workers need no installed copy
@@ -159,7 +161,7 @@ def pair_histogram(vectors: DataFrame, group_cols: Sequence[str] = (), integral:
                           MAX_BLOCK_ROWS)
     equal = items.where(F.col("weight") > 1).select(
         *group_cols, F.lit(0).cast("long").alias("bucket"),
-        (F.col("weight") * (F.col("weight") - 1) / 2).cast("long").alias("n"))
+        F.shiftright((F.col("weight") * (F.col("weight") - 1)).cast("long"), 1).alias("n"))
     return (measured.unionByName(equal).groupBy(*group_cols, "bucket")
             .agg(F.sum("n").alias("n_pairs")))
 
@@ -244,37 +246,30 @@ def farthest_pairs(vectors: DataFrame, key_col: str, k: int, integral: bool = Tr
                       F.sqrt("squared_distance").alias("distance"))
 
 
-def sampled_pair_stats(vectors: DataFrame, key_col: str, sample_entities: int, seed: int,
-                       integral: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Pair statistics over a weighted random sample of entities.
+def sampled_mean_distance(vectors: DataFrame, key_col: str, partners: int = 5, seed: int = 7) -> DataFrame:
+    """Mean pair distance estimated from ``partners`` random partners of each entity.
 
-    Entity e is kept with probability ``pi_e = min(1, p0 * max(1, |e| / m))``
-    where ``p0 = sample_entities / N`` and ``m`` is the median vector norm, so
-    entities far from the rest (large norms dominate the distances) are kept
-    more often and the very largest always. Each kept entity carries weight
-    ``1 / pi_e``; a pair's weight is the product, which makes the weighted
-    sums unbiased for the sums over all pairs. Keeping is decided by a hash of
-    (seed, key), so a seed reproduces its sample. With ``N <= sample_entities``
-    every entity is kept and the statistics are exact.
+    Entities are ranked by norm. The entity at rank r stands for its r pairs with
+    entities of lower rank; it is measured against ``partners`` random ones of them, and
+    their mean counts r times. A distance depends mostly on the larger norm, so partners
+    of lower rank differ little and a few are enough, for a hot entity too. The work
+    grows with the entities, not with their pairs, and is alike at every size.
 
-    Returns one row: ``n_entities``, ``n_sampled`` and the weighted
-    ``pair_weight``, ``total``.
+    Returns one row ``(n_entities, n_measured, mean_distance)``; the mean is NULL below
+    two entities.
     """
-    normed = vectors.select(
-        F.col(key_col).alias("item_id"), "indices", "values",
-        F.sqrt(F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x)).alias("_norm"))
-    scale = normed.agg(F.count(F.lit(1)).alias("_n"),
-                       F.percentile_approx("_norm", 0.5).alias("_median"))
-    p0 = F.least(F.lit(1.0), F.lit(float(sample_entities)) / F.col("_n"))
-    pi = F.least(F.lit(1.0), p0 * F.greatest(F.lit(1.0), F.col("_norm") / F.greatest(F.col("_median"), F.lit(1e-12))))
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("item_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    judged = normed.crossJoin(F.broadcast(scale)).withColumn("_pi", pi)
-    kept = checkpointed(judged.where(u < F.col("_pi")).select(
-        "item_id", (1.0 / F.col("_pi")).alias("weight"), "indices", "values"))
-    fields = [T.StructField("pair_weight", T.DoubleType()), T.StructField("total", T.DoubleType()),
-              T.StructField("total_sq", T.DoubleType()), T.StructField("max_distance", T.DoubleType())]
-    stats = run_blocks(kept, (), lambda g: K.stats_kernel(g, integral), fields, block_rows, MAX_BLOCK_ROWS).agg(
-        F.sum("pair_weight").alias("pair_weight"), F.sum("total").alias("total"))
-    counts = scale.select(F.col("_n").alias("n_entities")).crossJoin(
-        kept.agg(F.count(F.lit(1)).alias("n_sampled")))
-    return counts.crossJoin(stats)
+    squares = F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x)
+    items = vectors.select(F.col(key_col).alias("item_id"), F.map_from_arrays("indices", "values").alias("vector"),
+                           squares.alias("norm"))
+    ranked = checkpointed(sequential_index(items, [F.col("norm"), F.col("item_id")], "rank"))
+    draw = F.transform(F.sequence(F.lit(1), F.lit(partners)), lambda k: F.floor(
+        F.pmod(F.xxhash64(F.lit(seed), "item_id", k), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("rank")))
+    drawn = ranked.where("rank > 0").select("vector", "rank", F.explode(draw).alias("lower"))
+    lower = ranked.select(F.col("vector").alias("other"), F.col("rank").cast("long").alias("lower"))
+    distance = F.sqrt(map_squared_distance("vector", "other"))
+    total = drawn.join(lower, "lower").agg(F.count(F.lit(1)).alias("n_measured"),
+                                           F.sum(distance * F.col("rank")).alias("total"))
+    n = F.col("n_entities").cast("double")
+    return ranked.agg(F.count(F.lit(1)).alias("n_entities")).crossJoin(total).select(
+        "n_entities", "n_measured",
+        F.when(n >= 2, F.col("total") / F.lit(partners) / (n * (n - 1) / 2)).alias("mean_distance"))

@@ -184,43 +184,25 @@ def top_k_partners(entries: DataFrame, k: int) -> DataFrame:
     )
 
 
-def sampled_cosine_entries(cells: DataFrame, threshold: float, seed: int = 42,
-                           relative_error: float = 0.1, oversampling: float = 16.0,
-                           slack: float = 0.8) -> DataFrame:
-    """Column cosines estimated by sampling products, for pairs at or above ``threshold``.
-
-    Dimension-independent sampling: with ``gamma = oversampling * ln(n_cols) /
-    (relative_error^2 * threshold)``, the product of a row's cells in columns
-    i and j is kept with probability ``p_i p_j``, ``p_c = min(1, sqrt(gamma) /
-    |x_c|)``, and kept products are scaled by ``1 / (min(sqrt(gamma), |x_i|)
-    min(sqrt(gamma), |x_j|))``. A pair with cosine at least ``threshold``
-    then keeps about ``gamma * threshold`` products or more, which puts its
-    estimate within ``relative_error`` with high probability. Columns with
-    small norms are never sampled, so their cosines are exact; the work saved
-    is on the heavy columns, where most products are. Sampling decisions hash
-    (seed, row, i, j), so a rerun gives the same result.
-
-    Estimates are kept down to ``slack * threshold``, so that a pair truly at
-    the threshold is not lost to an estimate that fell a little short.
+def sampled_cosine_entries(cells: DataFrame, samples: float = 100.0, seed: int = 42) -> DataFrame:
+    """Column cosines ``(i, j, cosine)`` estimated from a sample of the cells.
+
+    A cell ``x`` of column c is kept with probability ``min(1, samples * |x| / |c|)``,
+    where ``|c|`` is the column's norm, and divided by that probability, so every
+    product of two kept cells is unbiased. Only kept cells are joined: a column keeps
+    at most ``samples * sqrt(rows)`` of them on average, whatever its values are, and
+    large cells are always kept. Sampling hashes (seed, row, column), so a rerun gives
+    the same result. Pairs of columns without a common kept row are absent.
     """
     norms = cells.groupBy("col").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    n_cols = cells.agg(F.count_distinct("col").alias("n"))
-    gamma = (F.lit(oversampling) * F.log(F.greatest(F.col("n"), F.lit(2)))
-             / F.lit(relative_error * relative_error * threshold))
-    scaled = norms.crossJoin(F.broadcast(n_cols)).select(
-        "col", F.least(F.sqrt(gamma), F.col("norm")).alias("scale"),
-        F.least(F.lit(1.0), F.sqrt(gamma) / F.col("norm")).alias("p"))
-    weighted = cells.join(scaled, "col")
-    a = weighted.select("row", F.col("col").alias("i"), F.col("value").alias("va"),
-                        F.col("scale").alias("sa"), F.col("p").alias("pa"))
-    b = weighted.select("row", F.col("col").alias("j"), F.col("value").alias("vb"),
-                        F.col("scale").alias("sb"), F.col("p").alias("pb"))
-    u = (F.pmod(F.xxhash64(F.lit(seed), "row", "i", "j"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
-    kept = a.join(b, "row").where((F.col("i") < F.col("j")) & (u < F.col("pa") * F.col("pb")))
-    estimate = kept.groupBy("i", "j").agg(
-        F.sum(F.col("va") * F.col("vb") / (F.col("sa") * F.col("sb"))).alias("cosine"))
-    return estimate.where(F.col("cosine") >= F.lit(slack * threshold)).select(
-        "i", "j", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cosine"))).alias("cosine"))
+    p = F.least(F.lit(1.0), F.lit(float(samples)) * F.abs("value") / F.col("norm"))
+    u = F.pmod(F.xxhash64(F.lit(seed), "row", "col"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    kept = cells.join(norms, "col").withColumn("p", p).where(u < F.col("p")).select(
+        "row", "col", (F.col("value") / F.col("p") / F.col("norm")).alias("part"))
+    a = kept.select("row", F.col("col").alias("i"), F.col("part").alias("a"))
+    b = kept.select("row", F.col("col").alias("j"), F.col("part").alias("b"))
+    estimate = a.join(b, "row").where(F.col("i") < F.col("j")).groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("cosine"))
+    return estimate.select("i", "j", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cosine"))).alias("cosine"))
 
 
 def matrix_shape(rows: DataFrame, features_col: str = "features", index_col: str = "row_id") -> DataFrame:

@@ -170,7 +170,6 @@ def sparse_similarity_report(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/summary")
 
 
-def approx_column_similarities_sampled(spark: SparkSession, data_dir: str,
-                                       threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Sampled cosine estimates of the sparse matrix for pairs near or above ``threshold``."""
-    return S.sampled_cosine_entries(_cells(spark, data_dir), threshold)
+def approx_column_similarities_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine estimates of the sparse matrix from a sample of its cells."""
+    return S.sampled_cosine_entries(_cells(spark, data_dir))

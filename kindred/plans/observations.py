@@ -9,6 +9,8 @@ order; an entity's vector counts its rows per label.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,7 +254,6 @@ def dispersion_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 JANUARY_END = "2026-02-01 00:00:00"
-SAMPLE_ENTITIES = 20_000
 
 
 def unseen_category_check(spark: SparkSession, data_dir: str, cutoff: str = JANUARY_END) -> DataFrame:
@@ -299,14 +300,15 @@ def observation_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
 def entity_vector_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vocabulary and the entity vector table; return ``(entity_key, features, n_rows)``.
 
-    Both tables live in a fixed folder (``out_dir``, or the job's folder under
-    the session's work folder) and a rerun overwrites them. The vector table
+    Both tables live in a fixed folder (``out_dir``, or one folder for each
+    ``data_dir`` under the session's work folder) and a rerun overwrites them. The vector table
     holds sparse vectors; the returned dense ``features`` are expanded from it
     with the written vocabulary's width.
     """
     from kindred.operators.storage import stable_job_dir
 
-    out = (out_dir or stable_job_dir(spark, "entity_vector_build")).rstrip("/")
+    job = f"entity_vector_build/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    out = (out_dir or stable_job_dir(spark, job)).rstrip("/")
     obs = labelled_observations(spark, data_dir)
     E.fit_vocabulary(obs, "label").write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocabulary = spark.read.parquet(f"{out}/vocabulary")
@@ -360,7 +362,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
         F.sum("weight").alias("weight"))
     cumulative = running_total(points, [F.asc("value")], "weight", "cum")
     n = vectors.agg(F.count(F.lit(1)).cast("long").alias("n"))
-    n_pairs = (F.col("n") * (F.col("n") - 1) / 2).cast("long")
+    n_pairs = F.shiftright(F.col("n") * (F.col("n") - 1), 1)
     target = F.col("n_pairs").cast("double")
 
     def quantile(q: float) -> Column:
@@ -373,20 +375,15 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
                                        F.lit(None).cast("double").alias("q75")))
 
 
-def approx_average_distance_sampled(spark: SparkSession, data_dir: str, sample_entities: int = SAMPLE_ENTITIES,
-                                    seed: int = 7) -> DataFrame:
-    """Average pair distance estimated from the pairs of a weighted entity sample.
+def approx_average_distance_sampled(spark: SparkSession, data_dir: str, partners: int = 5, seed: int = 7) -> DataFrame:
+    """Average pair distance estimated from a few random partners of each entity.
 
-    See ``pairs.sampled_pair_stats``: the estimate is the weighted mean
-    distance of the sampled pairs; ``n_pairs_used`` counts those pairs. NULL
-    below two entities.
+    See ``pairs.sampled_mean_distance``; ``n_pairs_used`` counts the measured pairs.
+    NULL below two entities.
     """
     _, vectors = observation_vectors(spark, data_dir)
-    stats = P.sampled_pair_stats(vectors, "entity_key", sample_entities, seed)
-    return stats.select(
-        F.when((F.col("n_entities") >= 2) & (F.col("pair_weight") > 0),
-               F.col("total") / F.col("pair_weight")).alias("avg_distance_estimate"),
-        (F.col("n_sampled") * (F.col("n_sampled") - 1) / 2).cast("long").alias("n_pairs_used"))
+    return P.sampled_mean_distance(vectors, "entity_key", partners, seed).select(
+        F.col("mean_distance").alias("avg_distance_estimate"), F.col("n_measured").alias("n_pairs_used"))
 
 
 def dispersion_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +463,11 @@ def entity_drift(spark: SparkSession, data_dir: str, from_month: str = DRIFT_FRO
     obs = labelled_observations(spark, data_dir).where(F.col("observed_at").isNotNull())
     month = F.to_date(F.date_trunc("month", F.convert_timezone(
         F.current_timezone(), F.lit("UTC"), F.col("observed_at").cast("timestamp_ntz"))))
-    picked = obs.withColumn("month", month).where(F.col("month").isin(F.to_date(F.lit(from_month)),
+    # a day more on either side holds both months in every time zone and reaches the scan
+    near = [F.col("observed_at").between(F.date_sub(F.lit(m).cast("date"), 1).cast("timestamp"),
+                                         F.date_add(F.last_day(F.lit(m).cast("date")), 2).cast("timestamp"))
+            for m in (from_month, to_month)]
+    picked = obs.where(near[0] | near[1]).withColumn("month", month).where(F.col("month").isin(F.to_date(F.lit(from_month)),
                                                                       F.to_date(F.lit(to_month))))
     counts = E.label_counts(picked, ["month", "entity_key"], "label")
     maps = counts.groupBy("month", "entity_key").agg(

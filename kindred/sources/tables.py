@@ -98,7 +98,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its explicit schema."""
+    """Read one input table with its explicit schema; fails if the files lack one of its columns."""
+    found = spark.read.parquet(table_path(data_dir, name)).columns
+    missing = [c for c in SCHEMAS[name].names if c not in found]
+    if missing:
+        raise ValueError(f"table {name} has no column {', '.join(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -137,19 +137,27 @@ def test_histogram_nearest_farthest_and_per_entity(spark):
 
 
 def test_sampled_average_is_close_over_seeds(spark):
-    rows = random_rows(4, 400, 8, 4000)
+    rows = random_rows(4, 1500, 8, 20_000)
     _, _, upper = brute(rows)
     exact = upper.mean()
-    v = vectors_of(spark, rows)
-    estimates = []
-    for seed in range(8):
-        r = P.sampled_pair_stats(v, "id", 200, seed, block_rows=64).first()
-        assert r["n_sampled"] < r["n_entities"]
-        estimates.append(r["total"] / r["pair_weight"])
-    assert abs(np.mean(estimates) - exact) / exact < 0.03
-    assert max(abs(e - exact) / exact for e in estimates) < 0.12
-    full = P.sampled_pair_stats(v, "id", 10_000, 0).first()
-    assert close(full["total"] / full["pair_weight"], exact, rel=1e-12)
+    v = vectors_of(spark, rows).cache()
+    n = v.count()
+    for seed in range(12):
+        r = P.sampled_mean_distance(v, "id", seed=seed).first()
+        assert r["n_entities"] == n and r["n_measured"] == 5 * (n - 1)
+        assert close(r["mean_distance"], exact, rel=0.02)
+
+
+def test_sampled_average_of_few_entities(spark):
+    v = vectors_of(spark, [("a", "x"), ("b", "y")])
+    assert close(P.sampled_mean_distance(v, "id").first()["mean_distance"], math.sqrt(2))
+    assert P.sampled_mean_distance(v.where("id = 'a'"), "id").first()["mean_distance"] is None
+
+
+def test_pair_counts_are_exact_for_many_entities(spark):
+    n = 300_000_003
+    df = spark.createDataFrame([(n,)], "n long").select(D._n_pairs(F.col("n")).alias("pairs"))
+    assert df.first()["pairs"] == n * (n - 1) // 2
 
 
 def test_quantile_summary_rank_error(spark):

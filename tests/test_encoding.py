@@ -172,3 +172,30 @@ def test_label_cleaning_report_matches_brute_force(spark, scratch_dir):
     assert got["NA"] == [2, 4, 1] and got["na"] == [2, 2, 1]
     one = spark.createDataFrame([(decomposed,)], "v string").select(clean_label("v").alias("c")).first().c
     assert one == composed
+
+
+def test_distances_match_and_reject_unsound_vectors(spark):
+    from kindred.functions.vectors import euclidean_distance
+
+    def distance(a, b):
+        df = spark.createDataFrame([(a, b)], "a array<double>, b array<double>")
+        return df.select(euclidean_distance("a", "b").alias("d")).first()["d"]
+
+    assert distance([0.0, 3.0], [4.0, 0.0]) == 5.0
+    for a, b in ((None, [1.0]), ([1.0], [1.0, 2.0]), ([float("nan")], [1.0]), ([float("inf")], [1.0]), ([None], [1.0])):
+        with pytest.raises(Exception, match="non-finite"):
+            distance(a, b)
+
+
+def test_null_vectors_are_not_skipped_in_sums(spark):
+    df = spark.createDataFrame([("a", [1.0, 2.0]), ("a", None)], "id string, v array<double>")
+    with pytest.raises(Exception, match="NULL vectors"):
+        E.sum_vectors_by_key(df, "id", "v").collect()
+
+
+def test_dense_vectors_fill_the_gaps(spark):
+    from kindred.functions.vectors import sparse_to_dense
+
+    df = spark.createDataFrame([([1, 4], [5.0, 6.0], 6), ([], [], 2), ([], [], 0), ([0], [1.0], 1)], "i array<int>, v array<double>, w int")
+    got = [r[0] for r in df.select(sparse_to_dense("i", "v", F.col("w"))).collect()]
+    assert got == [[0.0, 5.0, 0.0, 0.0, 6.0, 0.0], [0.0, 0.0], [], [1.0]]

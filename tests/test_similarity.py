@@ -101,26 +101,23 @@ def test_top_k_partners(spark):
     assert got == {(0, 1): 1, (1, 1): 2, (2, 1): 1}
 
 
-def test_sampled_cosines_keep_every_pair_above_threshold(spark):
+def test_sampled_cosines_hold_their_bound_where_cells_are_left_out(spark):
     rng = random.Random(11)
     cells = []
-    for row in range(30000):
+    for row in range(40_000):
         base = rng.random()
-        for col in range(12):
+        for col in range(10):
             if rng.random() < 0.5:
                 value = base * (col % 3 + 1) + (rng.random() * 0.3 if col >= 6 else 0.0)
-                cells.append((row, col, round(value, 2)))
-    df = S.matrix_cells(spark.createDataFrame(cells, "row_id long, col_id int, value double"),
-                        "row_id", "col_id", "value")
+                cells.append((row, col, round(value * (500 if row % 5000 == 0 else 1), 2)))
+    df = S.matrix_cells(spark.createDataFrame(cells, "row_id long, col_id int, value double"), "row_id", "col_id", "value").cache()
     exact = {(r["i"], r["j"]): r["cosine"] for r in S.cosine_entries(S.sparse_gram(df)).collect()}
-    approx = {(r["i"], r["j"]): r["cosine"] for r in S.sampled_cosine_entries(df, 0.5).collect()}
-    norms = [r["norm"] for r in S.column_norms(S.sparse_gram(df)).collect()]
-    assert max(norms) > 120  # above sqrt(gamma) here, so the heavy columns are sampled
     above = [k for k, v in exact.items() if v >= 0.5]
     assert above
-    for k in above:
-        assert k in approx and abs(approx[k] - exact[k]) <= 0.1 * exact[k]
-    assert all(-1.0 <= v <= 1.0 for v in approx.values())
+    for seed in range(5):
+        approx = {(r["i"], r["j"]): r["cosine"] for r in S.sampled_cosine_entries(df, seed=seed).collect()}
+        assert all(k in approx and abs(approx[k] - exact[k]) <= 0.1 * exact[k] for k in above)
+        assert all(-1.0 <= v <= 1.0 for v in approx.values())
 
 
 def test_shape_and_column_similarities(spark):

@@ -85,8 +85,10 @@ def test_flagship_summary_and_tables(spark, data_root, scale, scratch_dir):
     summary = observations.dispersion_report(spark, path, out).first()
     direct = observations.normalized_average_distance(spark, path).first()
     assert all(same(a, b) for a, b in zip(summary, direct))
-    for table in ("quarantine", "vocabulary", "entity_vectors", "summary"):
-        assert spark.read.parquet(f"{out}/{table}").count() >= 0
+    assert spark.read.parquet(f"{out}/entity_vectors").count() == summary["n_entities"]
+    labels = spark.read.parquet(f"{path}/observations.parquet").where("entity_key is not null").selectExpr("coalesce(nullif(category, ''), 'NA')")
+    assert spark.read.parquet(f"{out}/vocabulary").count() == labels.distinct().count()
+    assert spark.read.parquet(f"{out}/summary").count() == 1
     raw = spark.read.parquet(f"{path}/observations.parquet")
     assert spark.read.parquet(f"{out}/quarantine").count() == raw.where("entity_key is null").count()
 
@@ -108,6 +110,19 @@ def test_vector_build_overwrites_on_rerun(spark, data_root, scratch_dir):
     assert first == second == spark.read.parquet(f"{out}/entity_vectors").count()
 
 
+def test_vector_builds_of_two_inputs_stay_apart(spark, data_root):
+    small = observations.entity_vector_build(spark, data_dir(data_root, "sf0.001"))
+    n = small.count()
+    large = observations.entity_vector_build(spark, data_dir(data_root, "odd"))
+    assert small.count() == n and large.count() > 0
+
+
+def test_a_missing_column_is_an_error(spark, scratch_dir):
+    spark.createDataFrame([(1, "a")], "obs_id long, category string").write.parquet(f"{scratch_dir}/observations.parquet")
+    with pytest.raises(ValueError, match="entity_key"):
+        observations.load_observations(spark, scratch_dir)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_approximate_queries_are_within_their_bounds(spark, data_root, scale):
     path = data_dir(data_root, scale)
