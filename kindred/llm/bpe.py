@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a worker remembers, and the longest piece that it remembers.
-CACHED_PIECES, CACHED_LENGTH = 500_000, 64
+CACHED_PIECES, CACHED_LENGTH = 300_000, 64
 NEVER = 1 << 60
 
 

@@ -133,8 +133,9 @@ def find_voters(texts: np.ndarray, numbers: np.ndarray, toxic: np.ndarray) -> np
     n0, left, voters = int((~toxic).sum()), toxic.copy(), []
     with0 = np.bincount(numbers[~toxic[texts]], minlength=2 * FEATURES)
     texts, numbers = texts[toxic[texts]], numbers[toxic[texts]]
-    seen, numbers = np.unique(numbers, return_inverse=True)
-    with0, order = with0[seen], np.argsort(numbers, kind="stable")
+    seen = np.flatnonzero(np.bincount(numbers, minlength=2 * FEATURES))
+    numbers = np.searchsorted(seen, numbers).astype(np.int32)
+    with0, order = with0[seen], np.argsort(numbers, kind="stable").astype(np.int32)
     ends = np.cumsum(np.bincount(numbers, minlength=len(seen)))
     while len(voters) < MAX_VOTERS and left.any():
         with1 = np.bincount(numbers[left[texts]], minlength=len(seen))
@@ -211,12 +212,12 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", s
     lists = table["features"].combine_chunks()
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     numbers, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-    voters = find_voters(np.repeat(np.arange(len(labels)), sizes), numbers, labels == 1)
-    place = np.full(2 * FEATURES, -1)
+    voters = find_voters(np.repeat(np.arange(len(labels), dtype=np.int32), sizes), numbers, labels == 1)
+    place = np.full(2 * FEATURES, -1, np.int32)
     place[voters] = np.arange(len(voters))
     hit = np.flatnonzero(place[numbers] >= 0)
     votes = np.zeros((len(labels), len(voters)), np.float64)
-    votes[np.repeat(np.arange(len(labels)), sizes)[hit], place[numbers[hit]]] = 1
+    votes[np.searchsorted(np.cumsum(sizes), hit, "right"), place[numbers[hit]]] = 1
     if not len(voters):
         return Model(voters, np.zeros(0), float(np.log(n1 / n0)))
     weights, bias = linear_classifier(votes, label_model(votes, (labels == 1).astype(np.int64)))
