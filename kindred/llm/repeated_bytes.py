@@ -2,8 +2,11 @@
 
 Every window of bytes is owned by the smallest hash of a short gram inside it, so equal
 windows have equal owners. Owners that occur only once are dropped at the cost of a few
-numbers per text. Around the others the text itself is gathered by owner, and windows
-that occur twice are found there. What is removed goes back to the texts as runs.
+numbers per text. Around the others the text itself is gathered by owner and cut into
+phrases at places that only the bytes around them decide. The suffixes of the phrases are
+put in order: equal windows lie in suffixes that share a long beginning and so stand
+together, and only windows in such suffixes are compared. What is removed goes back to
+the texts as runs.
 """
 
 from __future__ import annotations
@@ -18,11 +21,16 @@ from pyspark.sql import functions as F
 from kindred.llm.flat import ODD, mixed, repeated, steps, text_buffers
 from kindred.llm.mixing import saved
 from kindred.llm.repeated_passages import LAST_ID, distinct_in_text, later
+from kindred.llm.suffixes import suffix_order
 
 #: Bytes of a string that must not occur twice, and of the grams that own it.
 LENGTH, GRAM = 400, 32
 #: Owned stretches of text that are compared in one task.
 GATHERED = 4000
+#: A phrase begins at the smallest hash of eight bytes among this many.
+PHRASE = 64
+#: Places in a text are kept in the low bits of a hash.
+PLACE = np.uint64((1 << 28) - 1)
 
 
 def eights(data: np.ndarray) -> np.ndarray:
@@ -31,17 +39,34 @@ def eights(data: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view("<u8").ravel()
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` bytes that does not depend on where it stands."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def run_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A hash of the runs of eight bytes from each start to before each end that does not depend on where they stand."""
     whole = mixed(eights(data)[: len(data) - 7] * ODD[0])
     base = int(ODD[1])
     powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(whole), base, np.uint64)]))
     inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(whole), pow(base, -1, 1 << 64), np.uint64)]))
     total = np.concatenate([[np.uint64(0)], np.cumsum(whole * powers[:-1])])
-    return mixed((total[length - 7 : length - 7 + n] - total[:n]) * inverse[:n])
+    return mixed((total[ends] - total[starts]) * inverse[starts])
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` bytes."""
+    n = len(data) - length + 1
+    return run_hashes(data, slice(0, n), slice(length - 7, length - 7 + n)) if n > 0 else np.zeros(0, np.uint64)
+
+
+def smallest(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first of the runs of ``span`` hashes that have their smallest hash at the same place, and that place.
+
+    Of equal hashes the first counts, so equal runs have it at the same distance.
+    """
+    least, width = (hashes & ~PLACE) | (np.arange(len(hashes), dtype=np.uint64) & PLACE), 1
+    n = len(hashes) - span + 1
+    while 2 * width <= span:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[:n], least[span - width : span - width + n])
+    low = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return low, low + ((least[low] & PLACE).astype(np.int64) - low) % (1 << 28)
 
 
 def owners(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,14 +76,7 @@ def owners(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     part = eights(data)
     grams = mixed(sum(part[8 * i : 8 * i + len(data) - GRAM + 1] * ODD[i] for i in range(4)))
-    place = np.uint64((1 << 28) - 1)
-    least = (grams & ~place) | (np.arange(len(grams), dtype=np.uint64) & place)
-    width, span = 1, length - GRAM + 1
-    while 2 * width <= span:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    least = np.minimum(least[:n], least[span - width : span - width + n])
-    low = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    own = low + ((least[low] & place).astype(np.int64) - low) % (1 << 28)
+    low, own = smallest(grams, length - GRAM + 1)
     return grams[own], low, np.concatenate([low[1:], [n]]) - 1
 
 
@@ -113,6 +131,55 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[::2], change[1::2]
 
 
+def sharing(symbols: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Which suffixes share their first phrases, of ``least`` bytes together, with another suffix."""
+    order, found = suffix_order(symbols), np.zeros(len(symbols), bool)
+    one, other, shared, step = order[:-1], order[1:], np.zeros(max(0, len(order) - 1), np.int64), 0
+    while len(one):
+        enough = shared >= least
+        found[one[enough]] = found[other[enough]] = True
+        go_on = np.flatnonzero(~enough & (np.maximum(one, other) + step < len(symbols)))
+        go_on = go_on[symbols[one[go_on] + step] == symbols[other[go_on] + step]]
+        one, other = one[go_on], other[go_on]
+        shared, step = shared[go_on] + sizes[one + step], step + 1
+    return found
+
+
+def windows_found_twice(data: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """Those of the given window starts whose bytes another of them has too.
+
+    The first phrase that begins in a window and all phrases up to near its end depend
+    on its bytes only, so equal windows have suffixes that share them.
+    """
+    width = min(PHRASE, length // 4)
+    low, starts = smallest(mixed(eights(data)[: len(data) - 7] * ODD[2]), width)
+    sizes = np.diff(np.append(starts, len(data) - 7))
+    phrases = run_hashes(data, starts, starts + sizes)
+    shared = sharing(np.unique(phrases, return_inverse=True)[1], sizes, length - 2 * width - 6)
+    windows = windows[shared[np.searchsorted(low, windows, "right") - 1]]
+    return windows[repeated(window_hashes(data, length)[windows])]
+
+
+def repeated_runs(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(string, start, end)``: runs of window starts whose bytes occur elsewhere in the strings.
+
+    Equal strings are looked at once.
+    """
+    strings = strings.dictionary_encode()
+    which = strings.indices.to_numpy()
+    offsets, data = text_buffers(strings.dictionary)
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= length
+    flags = room & np.repeat(np.bincount(which) > 1, np.diff(offsets))
+    flags[windows_found_twice(data, np.flatnonzero(room), length)] = True
+    low, high = runs(flags)
+    first = np.searchsorted(low, offsets)
+    count = np.diff(first)[which]
+    string = np.repeat(np.arange(len(which)), count)
+    run = np.arange(len(string)) + np.repeat(first[which] - np.cumsum(count) + count, count)
+    begin = offsets[which[string]]
+    return string, low[run] - begin, high[run] - begin
+
+
 def without_strings(texts: DataFrame, length: int) -> DataFrame:
     """Texts without the strings that begin in the runs ``found`` or occur twice in their text."""
 
@@ -150,15 +217,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tasks = 1 + (seen.agg(F.sum(F.size("seen"))).first()[0] or 0) // GATHERED
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, starts, found = table["id"].to_numpy(), table["start"].to_numpy(), []
-        parts = [window_hashes(np.frombuffer(b.as_py(), np.uint8), length) for b in table["bytes"]]
-        flags = repeated(np.concatenate(parts))
-        at = 0
-        for i, part in enumerate(parts):
-            low, high = runs(flags[at : at + len(part)])
-            found.append((np.full(len(low), ids[i]), starts[i] + low, starts[i] + high))
-            at += len(part)
-        return pa.table({k: np.concatenate(c).astype(t) for (k, t), c in zip((("id", "i8"), ("start", "i4"), ("end", "i4")), zip(*found))})
+        string, low, high = repeated_runs(pa.concat_arrays(table["bytes"].cast(pa.binary()).chunks), length)
+        start = table["start"].to_numpy()[string]
+        return pa.table({"id": table["id"].to_numpy()[string], "start": (start + low).astype("i4"), "end": (start + high).astype("i4")})
 
     gathered = stretches(texts.join(seen, texts["id"] == seen["of"]), length).withColumn("task", F.pmod("hash", F.lit(tasks)))
     found = gathered.groupBy("task").applyInArrow(compare, "id long, start int, end int")
