@@ -16,7 +16,7 @@ Two ways to get the column products ("Gram" table ``(i, j, dot, co)`` where
 - ``sparse_gram``: wide sparse cells ``(row, col, value)``. Cells are joined
   to the cells of the same row (``a.col < b.col``) and the products are
   summed per column pair with a map-side partial aggregate. A row with many
-  cells is a skewed join key, which adaptive execution splits.
+  cells is split into blocks, and each pair of its blocks is joined on its own.
 
 Both feed ``cosine_entries``.
 """
@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Cells of one row that a join key of ``sparse_gram`` holds on each side, on average.
+BLOCK_CELLS = 1000
 GRAM_SCHEMA = T.StructType([
     T.StructField("i", T.IntegerType()),
     T.StructField("j", T.IntegerType()),
@@ -106,15 +108,22 @@ def matrix_cells(rows: DataFrame, row_col: str, col_col: str, value_col: str) ->
     )
 
 
-def sparse_gram(cells: DataFrame) -> DataFrame:
+def sparse_gram(cells: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """``(i, j, dot, co)`` for ``i <= j`` from non-zero cells ``(row, col, value)``.
 
-    ``col`` may be any orderable type; pairs are ``i < j`` in its order.
+    ``col`` may be any orderable type; pairs are ``i < j`` in its order. A row with more
+    than ``block_cells`` cells is dealt into blocks by column, and each pair of blocks is
+    a join key of its own, so no task has to pair up all cells of a long row.
     """
-    a = cells.select(F.col("row"), F.col("col").alias("i"), F.col("value").alias("va"))
-    b = cells.select(F.col("row"), F.col("col").alias("j"), F.col("value").alias("vb"))
+    long_rows = cells.groupBy(F.col("row").alias("_row")).count().where(F.col("count") > block_cells)
+    blocks = F.coalesce(F.ceil(F.col("count") / block_cells), F.lit(1)).cast("int")
+    dealt = cells.join(long_rows, cells["row"] == long_rows["_row"], "left").select(
+        "row", "col", "value", F.pmod(F.xxhash64("col"), blocks).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    a = dealt.select("row", F.col("own").alias("x"), F.col("other").alias("y"), F.col("col").alias("i"), F.col("value").alias("va"))
+    b = dealt.select("row", F.col("other").alias("x"), F.col("own").alias("y"), F.col("col").alias("j"), F.col("value").alias("vb"))
     off = (
-        a.join(b, "row").where(F.col("i") < F.col("j"))
+        a.join(b, ["row", "x", "y"]).where(F.col("i") < F.col("j"))
         .groupBy("i", "j")
         .agg(F.sum(F.col("va") * F.col("vb")).alias("dot"), F.count(F.lit(1)).alias("co"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +22,15 @@ from kindred.sources.tables import OBSERVATIONS
 BATCH_COL = "batch_id"
 
 
-def observation_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Observation files of ``source_dir`` as a stream, read with the table's explicit schema."""
-    return (spark.readStream.schema(OBSERVATIONS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def observation_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Observation files of ``source_dir`` as a stream, read with the table's explicit schema.
+
+    Without a limit, all files that have arrived are one micro-batch.
+    """
+    stream = spark.readStream.schema(OBSERVATIONS)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(source_dir)
 
 
 def append_updates(sink_dir: str) -> Callable[[DataFrame, int], None]:
@@ -39,9 +43,9 @@ def append_updates(sink_dir: str) -> Callable[[DataFrame, int], None]:
 def current_rows(spark: SparkSession, sink_dir: str, key_cols: Sequence[str]) -> DataFrame:
     """The newest row of every key in an update sink."""
     history = spark.read.parquet(sink_dir)
-    newest = Window.partitionBy(*key_cols).orderBy(F.desc(BATCH_COL))
-    return history.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop(
-        "_rank", BATCH_COL)
+    others = [c for c in history.columns if c not in (*key_cols, BATCH_COL)]
+    newest = history.groupBy(*key_cols).agg(F.max_by(F.struct(*others), BATCH_COL).alias("_newest"))
+    return newest.select(*key_cols, "_newest.*")
 
 
 def _run(counts: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -55,7 +59,7 @@ def _run(counts: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuer
 
 
 def run_entity_category_counts(spark: SparkSession, source_dir: str, sink_dir: str,
-                               checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                               checkpoint_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Process every file not yet seen by ``checkpoint_dir`` and stop.
 
     Keeps ``(entity_key, label, n)``: rows without an entity key are dropped,
@@ -72,7 +76,7 @@ def entity_category_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def run_category_frequencies(spark: SparkSession, source_dir: str, sink_dir: str,
-                             checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                             checkpoint_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running row count per label over the stream (same row rules as the entity counts)."""
     stream = E.labelled(observation_stream(spark, source_dir, max_files_per_trigger), "entity_key", "category")
     counts = stream.groupBy(F.col("label").alias("category")).agg(F.count(F.lit(1)).alias("frequency"))
@@ -89,23 +93,24 @@ def category_frequencies(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def run_hourly_category_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                               watermark: str = "6 hours", max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Rows per hour of ``observed_at`` and label, finalised once the watermark passes the hour.
+                               watermark: str = "1 day", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running rows per hour of ``observed_at`` and label.
 
-    A row arriving when the watermark (latest ``observed_at`` seen minus
-    ``watermark``) is already past its hour is dropped. Closed hours are
-    appended to a parquet sink, whose own log makes the output exactly once.
+    A row arriving when the watermark (latest ``observed_at`` of earlier micro-batches
+    minus ``watermark``) is already past its hour is dropped, and the state of that hour
+    is released. Hours still open are in the sink too, with their rows so far.
     """
     stream = E.labelled(observation_stream(spark, source_dir, max_files_per_trigger), "entity_key", "category")
     hourly = (
         stream.where(F.col("observed_at").isNotNull())
         .withWatermark("observed_at", watermark)
-        .groupBy(F.window("observed_at", "1 hour").alias("hour"), "label")
+        .groupBy(F.window("observed_at", "1 hour").alias("window"), "label")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("hour.start").alias("hour_start"), "label", "n")
+        .select(F.col("window.start").alias("hour"), "label", "n")
     )
-    query = (hourly.writeStream.outputMode("append").format("parquet")
-             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    return _run(hourly, sink_dir, checkpoint_dir)
+
+
+def hourly_category_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Current ``(hour, label, n)`` of the sink."""
+    return current_rows(spark, sink_dir, ["hour", "label"]).select("hour", "label", "n")

@@ -125,3 +125,16 @@ def test_shape_and_column_similarities(spark):
     assert tuple(S.matrix_shape(rows).first()) == (7, 3)
     got = {(r["i"], r["j"]) for r in S.column_similarities(rows, 3).collect()}
     assert got == {(0, 1), (0, 2), (1, 2)}
+
+
+def test_a_row_with_most_cells_is_split(spark):
+    cells = [(0, c, float(c % 5 + 1)) for c in range(60)] + [(r, c, 2.0) for r in range(1, 6) for c in (r, r + 7)]
+    df = spark.createDataFrame(cells, "row int, col int, value double")
+    want = {}
+    for r, i, a in cells:
+        for q, j, b in cells:
+            if r == q and i <= j:
+                dot, co = want.get((i, j), (0.0, 0))
+                want[i, j] = (dot + a * b, co + 1)
+    got = S.sparse_gram(df, block_cells=8).collect()
+    assert len(got) == len(want) and {(r["i"], r["j"]): (r["dot"], r["co"]) for r in got} == want

@@ -66,14 +66,10 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     late = [(1000, "e1", "a", T0, T0 + dt.timedelta(days=3), "web")]
     land(spark, landing, late)
     C.run_hourly_category_counts(spark, landing, sink, ck, watermark="2 hours")
-    got = {(r["hour_start"].replace(tzinfo=dt.timezone.utc), r["label"]): r["n"]
-           for r in spark.read.parquet(sink).collect()}
-    want = Counter((at, c if c not in (None, "") else "NA") for _, e, c, at, *_ in early if e is not None)
-    # The late row belongs to the first hour, which closed long before it arrived.
-    assert not any(hour == T0 for hour, _ in got)
-    assert got and all(want[k] == n for k, n in got.items())
-    closed = {hour for hour, _ in got}
-    assert all(T0 + dt.timedelta(hours=h) in closed for h in range(1, 44) if h % 17)
+    got = {(r["hour"].replace(tzinfo=dt.timezone.utc), r["label"]): r["n"]
+           for r in C.hourly_category_counts(spark, sink).collect()}
+    # The late row belongs to the first hour, which closed long before it arrived; the last hours are still open.
+    assert got == Counter((at, c if c not in (None, "") else "NA") for _, e, c, at, *_ in early if e is not None)
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, scratch_dir):
