@@ -220,7 +220,8 @@ def encode(text: Column, path: str) -> Column:
         values = np.concatenate(parts) if parts else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
-    return ids(text)
+    # Spark repeats a deterministic function in every expression that uses its result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, path: str) -> Column:
