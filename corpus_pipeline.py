@@ -40,13 +40,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions of the target mixture; a document of several epochs is several rows."""
-    mixed = queries.mixed(docs).withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    mixed = queries.mixed(queries.with_tokens(docs)).withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
     return mixed.select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = queries.vocabulary("byte_bpe_50k.json")
+    path = queries.vocabulary(queries.TRAINING_VOCABULARY)
     ids = docs.select("doc_id", "lang", "source", "text", bpe.encode(docs["text"], path).alias("ids"))
     exact = bpe.decode(F.col("ids"), path) == F.coalesce("text", F.lit(""))
     return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("round_trip"))

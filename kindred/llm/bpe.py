@@ -224,6 +224,17 @@ def encode(text: Column, path: str) -> Column:
     return ids.asNondeterministic()(text)
 
 
+def count(text: Column, path: str) -> Column:
+    """Number of token ids (``long``) that ``encode`` gives, by the same vocabulary and cache in each worker."""
+
+    @F.arrow_udf("long")
+    def counts(texts: pa.Array) -> pa.Array:
+        bpe = load(path)
+        return pa.array([len(bpe.encode(text.as_py() or "")) for text in texts], pa.int64())
+
+    return counts(text)
+
+
 def decode(ids: Column, path: str) -> Column:
     """Text of an array of token ids, special tokens included.
 

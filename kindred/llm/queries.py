@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from kindred.llm import bpe, embedding_duplicates, mixing, near_duplicates, pii, quality, repeated_bytes, repeated_passages, token_counts, toxicity
 
+#: Vocabulary of the token ids that training reads.
+TRAINING_VOCABULARY = "byte_bpe_50k.json"
 #: Texts with more tokens do not fit a training sequence.
 TOKEN_LIMIT = 2048
 #: Texts that score at least this are toxic.
@@ -56,7 +58,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids and back as text, with a digest of each."""
-    path = vocabulary("byte_bpe_50k.json")
+    path = vocabulary(TRAINING_VOCABULARY)
     ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
     return ids.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -107,15 +109,21 @@ MIXTURE = {("web",): 4.0, ("books",): 3.0, ("forums",): 1.0, ("reference",): 2.0
 MIXTURE_TOTAL = 0.8
 
 
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of token ids that each text becomes in training."""
+    return docs.withColumn("tokens", bpe.count(docs["text"], vocabulary(TRAINING_VOCABULARY)))
+
+
 def mixed(docs: DataFrame) -> DataFrame:
-    return mixing.mix(docs, mixture_levels(docs["lang"], docs["source"]), MIXTURE_TOTAL, docs["doc_id"],
-                      mixing.word_count(docs["text"]), MIXTURE)
+    """Documents of the mixture with their ``copies``. ``docs`` has ``tokens``, which are counted only once."""
+    docs = mixing.saved(docs, "mixing/counted")
+    return mixing.mix(docs, mixture_levels(docs["lang"], docs["source"]), MIXTURE_TOTAL, docs["doc_id"], docs["tokens"], MIXTURE)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a mixture with the target weights takes, and how often."""
     docs = table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
-    return mixed(docs).drop("text")
+    return mixed(with_tokens(docs).drop("text"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
+import os
 import random
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from kindred.llm import mixing
+from kindred.llm import mixing, queries
 
 
 def documents(spark, n=3000):
@@ -57,3 +59,17 @@ def test_repeated_keys_empty_tables_and_texts_without_tokens(spark):
 def test_word_count(spark):
     df = spark.createDataFrame([("a b",), (" \n a\t\tb\r\nc ",), ("",), (None,), ("  ",)], "t string")
     assert [r[0] for r in df.select(mixing.word_count(F.col("t"))).collect()] == [2, 3, 0, 0, 0]
+
+
+def test_mixture_of_documents_is_measured_in_tokens(spark, scratch_dir):
+    # made-up texts: German words have several tokens each, and one text has no white space
+    texts = {"en": "the time of the day " * 4, "de": "Überraschungsgäste Straßenbahnhaltestelle " * 4}
+    data = [(i, lang, "source-0", texts[lang]) for i, lang in enumerate(["en", "de"] * 300)] + [(600, "en", "source-0", "ab1" * 50)]
+    spark.createDataFrame(data, "doc_id long, lang string, source string, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = {i: len(library.encode(text, add_special_tokens=False)) for i, _, _, text in data}
+    out = queries.source_mixture(spark, scratch_dir)
+    assert out.columns == ["doc_id", "lang", "source", "tokens", "copies"]
+    assert all(r.tokens == size[r.doc_id] for r in out.collect())
+    got = shares(out, "lang")
+    assert abs(got["en",] / got["de",] - 5 / 2) < 0.05
