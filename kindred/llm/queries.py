@@ -105,8 +105,8 @@ def mixture_levels(lang: Column, source: Column) -> list[Column]:
 
 #: Target weights among siblings: by domain, then by language inside every domain.
 MIXTURE = {("web",): 4.0, ("books",): 3.0, ("forums",): 1.0, ("reference",): 2.0, ("*", "en"): 5.0, ("*", "de"): 2.0}
-#: Share of all tokens that the mixture holds.
-MIXTURE_TOTAL = 0.8
+#: Tokens of the mixture as a share of all tokens: as many as there are, so sources short of their weight are repeated.
+MIXTURE_TOTAL = 1.0
 
 
 def with_tokens(docs: DataFrame) -> DataFrame:

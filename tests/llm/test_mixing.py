@@ -73,3 +73,11 @@ def test_mixture_of_documents_is_measured_in_tokens(spark, scratch_dir):
     assert all(r.tokens == size[r.doc_id] for r in out.collect())
     got = shares(out, "lang")
     assert abs(got["en",] / got["de",] - 5 / 2) < 0.05
+
+
+def test_mixture_of_documents_keeps_the_volume(spark, scratch_dir):
+    data = [(i, ("en", "de", "fr")[i % 3], f"source-{i % 8}", "one two three " * (i % 5 + 1)) for i in range(2400)]
+    spark.createDataFrame(data, "doc_id long, lang string, source string, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    everything = queries.with_tokens(queries.table(spark, scratch_dir, "documents")).agg(F.sum("tokens")).first()[0]
+    taken = queries.source_mixture(spark, scratch_dir).agg(F.sum(F.col("tokens") * F.col("copies"))).first()[0]
+    assert 0.98 * everything <= taken <= 1.001 * everything
