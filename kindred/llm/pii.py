@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds in the order in which spans with equal starts are listed. The first four
-#: are found wherever their form occurs; the others need a cue.
+#: are found wherever their form occurs, and so are IBANs, which have check digits; the others need a cue.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "iban", "account", "secret")
 
@@ -34,6 +34,7 @@ IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 ACCOUNT = re.compile(r"[A-Za-z.]{0,6}(?: (?:no|nr|number|nummer))?[.:#=\s]{1,4}([0-9](?:[ -]?[0-9]){5,19})(?![0-9])", re.I)
 SECRET = re.compile(r"""\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_+/=-]{12,})""")
@@ -55,6 +56,14 @@ def iban_valid(text: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the longest valid IBAN from ``start`` ends; words after it can look like more of its groups."""
+    m = IBAN.match(text, start)
+    while m and not iban_valid(m[0]):
+        m = IBAN.match(text, start, max(start, text.rfind(" ", start, m.end())))
+    return m and m.end()
+
+
 @lru_cache(maxsize=1)
 def anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -84,10 +93,12 @@ def find_spans(text: str) -> list[Span]:
     """``(start, kind, end)`` of all personal data; kinds are indices into ``KINDS``.
 
     Spans of one kind never overlap: the leftmost is taken first, and text that has
-    the form but fails the check is passed over whole.
+    the form but fails the check is passed over whole, except that an IBAN can begin
+    at any word of it.
     """
     spans: list[Span] = []
     free = [0] * len(KINDS)
+    cue_end = 0
 
     def take(kind: int, start: int, end: int, valid: bool = True) -> None:
         free[kind] = end
@@ -105,6 +116,10 @@ def find_spans(text: str) -> list[Span]:
             if start >= free[2] and (m := CARD.match(text, start)):
                 digits = m[0].replace(" ", "").replace("-", "")
                 take(2, start, m.end(), 14 <= len(digits) <= 19 and luhn(digits))
+            begin = start - 2
+            if begin >= free[5] and text[start - 1] in CAPITALS and (begin in (0, cue_end) or text[begin - 1] not in CAPITALS + "0123456789"):
+                if end := iban_end(text, begin):
+                    take(5, begin, end)
         elif anchor == "@":
             if m := DOMAIN.match(text, after):
                 begin = local_start(text, free[0], start)
@@ -119,10 +134,7 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "account":
             if (m := ACCOUNT.match(text, after)) and m.start(1) >= free[6]:
                 take(6, m.start(1), m.end(1))
-            for m in IBAN.finditer(text, after, min(len(text), after + 60)):
-                if m.start() >= free[5] and iban_valid(m[0]):
-                    take(5, m.start(), m.end())
-                    break
+            cue_end = after
         elif (m := SECRET.match(text, after)) and m.start(1) >= free[7]:
             take(7, m.start(1), m.end(1))
     return sorted(spans)

@@ -79,6 +79,18 @@ def test_anchored_spans_equal_a_full_pattern_search():
         assert [s for s in pii.find_spans(text) if s[1] < 4] == plain_spans(text), text
 
 
+def test_every_valid_iban_is_found():
+    # published example numbers, not real accounts
+    de, gb, be = "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034"
+    for text, want in [
+        (f"IBAN: {de}, {gb}", [de, gb]), (f"IBAN {'of the account holder ' * 5}{be}.", [be]), (f"pay to {gb} today", [gb]),
+        (f"{be} {de} {be} ANTWERP", [be, de, be]), (f"IBAN{gb}", [gb]), (f"AB12 {de}", [de]),
+        (f"IBAN: {de[:-1]}1, X{gb}, {gb}x", []),
+    ]:
+        assert [text[start:end] for start, kind, end in pii.find_spans(text) if pii.KINDS[kind] == "iban"] == want, text
+    assert pii.masked(f"IBAN: {de}, {gb}") == "IBAN: [iban], [iban]"
+
+
 def test_masking_keeps_rows_and_columns(spark):
     texts = ["mail ann.b@example.org or +1 (555) 010-4477", None, "", "card 4111 1111 1111 1111, host 10.0.0.1", 'token = "0123456789abcdef0123"']
     docs = rows(spark, texts).withColumn("spans", F.lit(1))
