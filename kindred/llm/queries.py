@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, embedding_duplicates, mixing, near_duplicates, pii, quality, repeated_bytes, repeated_passages, token_counts, toxicity
+from kindred.llm import (
+    alignment, bpe, conversations, decontamination, embedding_duplicates, mixing, near_duplicates, pii, quality, repeated_bytes,
+    repeated_passages, token_counts, toxicity)
 
 #: Vocabulary of the token ids that training reads.
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
@@ -146,3 +148,34 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """Bytes of every document and those removed because a long string of them occurs elsewhere."""
     cut = repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies fit together in every document, by the link counts of all documents."""
+    paths = vocabulary(TRAINING_VOCABULARY), vocabulary("piece_bpe_32k.model")
+    texts = alignment.align(table(spark, data_dir, "documents"), *paths)
+    listed = F.when(F.col("n_a") > 0, sha256(F.col("groups"))).otherwise("")
+    texts, _ = alignment.with_counts(texts.withColumn("groups_sha256", listed).drop("groups"), *paths)
+    return texts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a benchmark item, and these items."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_overlap(docs, table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
+        sha256(F.array_join("overlap.items", ",")).alias("items_sha256"), (F.col("overlap.n_hit") > 0).alias("contaminated"))
+
+
+def repaired_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conv_ids``, one row each, with a digest of the result.
+
+    ``turns`` has ``conv_id, turn, role, text``. A conversation without turns has no faults and an empty repair.
+    """
+    audits, repaired = conversations.repair(turns)
+    digests = conversations.digests(repaired).withColumnRenamed("conv_id", "of")
+    found = conv_ids.select("conv_id").distinct().join(audits, "conv_id", "left").join(digests, F.col("conv_id") == F.col("of"), "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", sha256(F.lit(""))).alias("repaired_sha256"))
