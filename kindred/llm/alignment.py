@@ -5,17 +5,12 @@ ends, so a text becomes groups of few tokens. Most groups are one token on eithe
 with the same bytes. An array from each id of the first vocabulary to the id with these
 bytes in the second tells them apart: they are counted by their first id alone, in arrays
 as long as the vocabulary. Only the pairs of all other groups are shuffled to be counted.
-
-A group also ends before a space that begins a word, so each worker remembers the groups
-of the words it has met.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,76 +19,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kindred.llm.bpe import ByteBpe
-from kindred.llm.flat import steps
+from kindred.llm.bpe import library_encoding, library_ids
+from kindred.llm.flat import steps, text_buffers
 from kindred.llm.mixing import saved
 
-#: Words that a worker remembers, and the longest that it remembers.
-CACHED_WORDS, CACHED_LENGTH = 100_000, 40
-#: Before a single space between two characters that are no white space.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
 #: Pairs, the most frequent ones, whose counts every task holds. The others are joined.
 COMMON_PAIRS = 1 << 19
 SPACE = "\u2581"
+#: What follows an id in a list of groups: another id of its side, the other side, a group, or nothing.
+MARKS = ",", "|", ";", ""
+NEXT_SIDE, NEXT_GROUP, NOTHING = 1, 2, 3
+
+
+class Spelling:
+    """The bytes of every id of a vocabulary."""
+
+    def __init__(self, bytes_of: list[bytes]):
+        self.sizes = np.array([len(b) for b in bytes_of], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(bytes_of), np.uint8)
+
+    def spelled(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        return self.data[np.repeat(self.starts[ids] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
 class TwoVocabularies:
     """A byte-level BPE file (A) and a sentencepiece model (B)."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a = ByteBpe(path_a)
+        self.a, bytes_a = library_encoding(path_a)
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        # without a piece that reaches over the start of a word, words are encoded on their own
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        of_bytes = {data: i for i, data in enumerate(self.bytes_b) if not self.b.is_control(i) and not self.b.is_unknown(i)}
+        bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.spellings = Spelling(bytes_a), Spelling(bytes_b)
+        of_bytes = {data: i for i, data in enumerate(bytes_b) if not self.b.is_control(i) and not self.b.is_unknown(i)}
         #: For each id of A the id of B with the same bytes, or -1.
-        self.same = np.array([of_bytes.get(data, -1) for data in self.a.bytes_of], np.int64)
-        self.same_list = self.same.tolist()
-        self.cache: dict[str, tuple] = {}
-
-    def groups(self, word: str) -> tuple | None:
-        """``(n_a, n_b, n_groups, codes, text)`` of a text that begins with the added space.
-
-        ``codes`` has one code for each linked pair: the id of A if that of B has the same
-        bytes, else ``-1 - (a << 32 | b)``. None if the tokens of one side do not spell the text.
-        """
-        ids_a, ids_b, data = list(chain.from_iterable(map(self.a.encode_word, self.a.words_of(word)))), self.b.encode(word[1:]), word.encode()
-        ends = []
-        for ids, bytes_of in ((ids_a, self.a.bytes_of), (ids_b, self.bytes_b)):
-            parts = [bytes_of[i] for i in ids]
-            if b"".join(parts) != data:
-                return None
-            ends.append(np.cumsum([len(p) for p in parts]).tolist())
-        (ends_a, ends_b), codes, texts, i, j, from_i, from_j = ends, [], [], 0, 0, 0, 0
-        while i < len(ids_a):
-            a, b, end_a, end_b = ids_a[i], ids_b[j], ends_a[i], ends_b[j]
-            codes.append(a if self.same_list[a] == b else -1 - (a << 32 | b))
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                texts.append(",".join(map(str, ids_a[from_i:i])) + "|" + ",".join(map(str, ids_b[from_j:j])))
-                from_i, from_j = i, j
-        return len(ids_a), len(ids_b), len(texts), tuple(codes), ";".join(texts)
-
-    def align(self, text: str | None) -> tuple | None:
-        """The groups of a whole text, with the codes of each word; None if it has no tokens."""
-        if not text:
-            return None
-        words = WORD_START.split(" " + text) if self.by_word else [" " + text]
-        known = self.cache
-        found = list(map(known.get, words))
-        for i, groups in enumerate(found):
-            if groups is None:
-                groups = found[i] = known.get(words[i]) or self.groups(words[i])
-                if groups is None:
-                    return None
-                if len(words[i]) <= CACHED_LENGTH:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[words[i]] = groups
-        n_a, n_b, n_groups, codes, texts = zip(*found)
-        return sum(n_a), sum(n_b), sum(n_groups), codes, ";".join(texts)
+        self.same = np.array([of_bytes.get(data, -1) for data in bytes_a], np.int64)
+        self.listed = pa.array([f"{i}{mark}" for i in range(max(len(bytes_a), len(bytes_b))) for mark in MARKS])
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each side all ids and the number of the text of each."""
+        found = []
+        for ids in ([library_ids(self.a, " " + t, special=False) if t else [] for t in texts], self.b.encode(texts, num_threads=1) if texts else []):
+            found.append((np.concatenate([np.zeros(0, np.int64), *[np.array(i, np.int64) for i in ids]]), np.repeat(np.arange(len(ids)), [len(i) for i in ids])))
+        return found
+
+    def exact(self, texts: list[str], sides: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Which texts the tokens of both sides spell with a space before them."""
+        offsets, data = text_buffers(pa.array([" " + t if t else "" for t in texts], pa.large_string()))
+        sizes = np.diff(offsets)
+        exact = sizes > 0
+        for spelling, (ids, text) in zip(self.spellings, sides):
+            exact &= np.bincount(text, spelling.sizes[ids], len(texts)).astype(np.int64) == sizes
+        text_of_byte = np.repeat(np.arange(len(texts)), sizes)
+        for spelling, (ids, text) in zip(self.spellings, sides):
+            at = exact[text_of_byte]
+            wrong = text_of_byte[at][spelling.spelled(ids[exact[text]]) != data[at]]
+            exact[wrong] = False
+        return exact
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """Tokens, groups and links of each text, see ``align``."""
+        sides, n = self.encode(texts), len(texts)
+        exact = self.exact(texts, sides)
+        (a, text_a), (b, text_b) = [(ids[exact[text]], text[exact[text]]) for ids, text in sides]
+        # both sides spell the same bytes, so their ends are places in one run of bytes
+        end_a, end_b = [np.cumsum(s.sizes[ids]) for s, ids in zip(self.spellings, (a, b))]
+        at_a, at_b = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), bool)
+        at_a[end_a], at_b[end_b] = True, True
+        # two tokens share the bytes between two neighbouring ends of any side, and no others
+        ends = np.flatnonzero(at_a | at_b)
+        at_a, at_b = at_a[ends], at_b[ends]
+        link_a, link_b, group = [np.cumsum(at) - at for at in (at_a, at_b, at_a & at_b)]
+        codes = np.where(self.same[a[link_a]] == b[link_b], a[link_a], -1 - (a[link_a] << 32 | b[link_b]))
+
+        group_a, group_b, last_a, last_b = group[at_a], group[at_b], at_b[at_a], at_a[at_b]
+        last_of_text = np.append(text_b[1:] != text_b[:-1], True)[: len(text_b)]
+        sizes_a, sizes_b = np.bincount(group_a), np.bincount(group_b)
+        order = np.zeros(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + (np.cumsum(sizes_b) - sizes_b)[group_a]] = len(MARKS) * a + last_a * NEXT_SIDE
+        order[np.arange(len(b)) + np.cumsum(sizes_a)[group_b]] = len(MARKS) * b + np.where(last_of_text, NOTHING, last_b * NEXT_GROUP)
+        listed = self.listed.take(pa.array(order)) if len(order) else self.listed[:0]
+        counts = [np.bincount(t, minlength=n) for t in (text_a, text_b, text_b[last_b], text_a[link_a])]
+        places, _ = text_buffers(listed)
+        text_ends = places[np.append(0, np.cumsum(counts[0] + counts[1]))].astype(np.int32)
+        groups = pa.StringArray.from_buffers(n, pa.py_buffer(text_ends), listed.buffers()[2] or pa.py_buffer(b""))
+        links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[3])).astype(np.int32)), pa.array(codes))
+        return [*[pa.array(c.astype(np.int64)) for c in counts], links, groups]
 
 
 @lru_cache(maxsize=1)
@@ -101,11 +114,6 @@ def load(path_a: str, path_b: str) -> TwoVocabularies:
     return TwoVocabularies(path_a, path_b)
 
 
-def lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
-
-
 def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The aligned tokens of each text: ``(id_col, n_a, n_b, n_groups, n_links, codes, groups)``.
 
@@ -119,14 +127,10 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
                            T.StructField("codes", T.ArrayType(T.LongType())), T.StructField("groups", T.StringType())])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = load(path_a, path_b)
         for batch in batches:
             for part in steps(batch, "text"):
-                found = [both.align(text.as_py()) or (0, 0, 0, (), "") for text in part["text"]]
-                codes = [np.fromiter(chain.from_iterable(f[3]), np.int64) for f in found]
-                counts = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([part["id"], *counts, pa.array([len(c) for c in codes], pa.int64()), lists(codes),
-                                                  pa.array([f[4] for f in found], pa.string())], names=schema.names)
+                found = load(path_a, path_b).align([text or "" for text in part["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([part["id"], *found], names=schema.names)
 
     return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(aligned, schema)
 

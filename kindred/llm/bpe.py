@@ -22,11 +22,17 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same words, found without stepping back, so that a run of any length can be read.
+STEADY_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|(?:\s(?=\s))++|\s"
+#: White space that is cut off before the library reads a text.
+LONG = 100_000
+LONG_GAP = regex.compile(r"\s{%d,}+" % LONG)
 #: Pieces that a worker remembers, and the longest piece that it remembers.
 CACHED_PIECES, CACHED_LENGTH = 300_000, 64
 NEVER = 1 << 60
@@ -42,6 +48,37 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def library_encoding(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The vocabulary of a ``tokenizers`` JSON file with byte-level BPE in ``tiktoken``, and the bytes of each id.
+
+    It gives the ids that ``encode`` gives, faster and in less memory, for work that needs
+    ids or their number only. Tokens must be numbered in the order in which they are merged.
+    """
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    letters, special = byte_letters(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    merged = [spec["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"tokens of {path} are not numbered in the order of their merges")
+    bytes_of = [b""] * (max(*ranks.values(), *special.values()) + 1)
+    for token, i in [*ranks.items(), *((token.encode(), i) for token, i in special.items())]:
+        bytes_of[i] = token
+    return tiktoken.Encoding(path, pat_str=STEADY_PATTERN, mergeable_ranks=ranks, special_tokens=special), bytes_of
+
+
+def library_ids(encoding: tiktoken.Encoding, text: str, special: bool = True) -> list[int]:
+    """Ids of a whole text by ``library_encoding``; ``special`` tokens in it are ids or plain text.
+
+    White space of any length is one word, less its last character if a word follows. The
+    library cannot read very long ones inside a text, so the text is cut there.
+    """
+    gaps = LONG_GAP.finditer(text) if len(text) >= LONG else ()
+    cuts = [0, *(gap.end() - 1 for gap in gaps if gap.end() < len(text)), len(text)]
+    allowed = "all" if special else set()
+    return list(chain.from_iterable(encoding.encode(text[a:b], allowed_special=allowed, disallowed_special=()) for a, b in zip(cuts, cuts[1:])))
+
+
 class ByteBpe:
     """The vocabulary of a ``tokenizers`` JSON file with byte-level BPE."""
 
