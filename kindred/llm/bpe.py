@@ -261,13 +261,18 @@ def encode(text: Column, path: str) -> Column:
     return ids.asNondeterministic()(text)
 
 
+@lru_cache(maxsize=1)
+def load_library(path: str) -> tiktoken.Encoding:
+    return library_encoding(path)[0]
+
+
 def count(text: Column, path: str) -> Column:
-    """Number of token ids (``long``) that ``encode`` gives, by the same vocabulary and cache in each worker."""
+    """Number of token ids (``long``) that ``encode`` gives."""
 
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        bpe = load(path)
-        return pa.array([len(bpe.encode(text.as_py() or "")) for text in texts], pa.int64())
+        encoding = load_library(path)
+        return pa.array([len(library_ids(encoding, text.as_py() or "")) for text in texts], pa.int64())
 
     return counts(text)
 

@@ -111,6 +111,17 @@ def test_bpe_equals_the_library_and_decodes_back(spark):
         assert row.back == library.decode(want, skip_special_tokens=False)
 
 
+def test_library_ids_equal_the_vocabulary_for_long_runs(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    encoding, own = bpe.library_encoding(path)[0], bpe.ByteBpe(path)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(["a", " ", "  ", "\n", "'ll", "7", "漢", ".", "\x85", "\x1c", "<|endoftext|>"], k=12)) for _ in range(2000)]
+    for text in [*texts, " " * 300_000 + "a b", "x\n" + "\n " * 150_000 + "é", " " * 300_000, "7" * 300_000]:
+        assert bpe.library_ids(encoding, text) == own.encode(text)
+    counted = rows(spark, ODD_TEXTS).select(bpe.count(F.col("text"), path).alias("n")).collect()
+    assert [r.n for r in counted] == [len(own.encode(t or "")) for t in ODD_TEXTS]
+
+
 def test_bytes_cut_inside_a_character_decode_to_replacement(spark):
     path = vocabulary("byte_bpe_50k.json")
     ids = Tokenizer.from_file(path).encode("漢", add_special_tokens=False).ids
