@@ -40,16 +40,18 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions of the target mixture; a document of several epochs is several rows."""
-    mixed = queries.mixed(queries.with_tokens(docs)).withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
-    return mixed.select(*docs.columns)
+    # packed, so that no column of the documents meets one that the mixture adds
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "doc_id", "lang", "source", "text")
+    mixed = queries.mixed(queries.with_tokens(packed).drop("text"))
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = queries.vocabulary(queries.TRAINING_VOCABULARY)
-    ids = docs.select("doc_id", "lang", "source", "text", bpe.encode(docs["text"], path).alias("ids"))
-    exact = bpe.decode(F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("round_trip"))
+    both = bpe.round_trip(docs["text"], queries.vocabulary(queries.TRAINING_VOCABULARY))
+    made = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), both.alias("both"))
+    return made.select("doc_id", "lang", "source", "both.ids", F.size("both.ids").alias("n_tokens"),
+                       (F.col("both.text") == F.col("text")).alias("round_trip"))
 
 
 STAGES = [

@@ -238,6 +238,21 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def encoded(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    offsets, parts = np.zeros(len(texts) + 1, np.int32), [np.zeros(0, np.int32)]
+    for i, text in enumerate(texts):
+        parts.append(np.array(bpe.encode(text.as_py() or ""), np.int32))
+        offsets[i + 1] = offsets[i] + len(parts[-1])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
+
+
+def decoded(bpe: ByteBpe, arrays: pa.ListArray) -> pa.StringArray:
+    arrays = arrays.fill_null([]) if arrays.null_count else arrays
+    values, offsets = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy()
+    texts = (bpe.decode_flat(values[start:end])[0].tobytes() for start, end in zip(offsets[:-1], offsets[1:]))
+    return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids (``array<int>``) of a text column.
 
@@ -248,19 +263,26 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        bpe = load(path)
-        offsets, parts = np.zeros(len(texts) + 1, np.int32), []
-        for i, text in enumerate(texts):
-            tokens = bpe.encode(text.as_py() or "")
-            parts.append(np.array(tokens, np.int32))
-            offsets[i + 1] = offsets[i] + len(tokens)
-        values = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        return encoded(load(path), texts)
 
     # Spark repeats a deterministic function in every expression that uses its result.
     return ids.asNondeterministic()(text)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """``struct<ids, text>``: the token ids of a text column, and these decoded, by one worker.
+
+    See ``encode`` and ``decode``.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoded(load(path), texts)
+        return pa.StructArray.from_arrays([ids, decoded(load(path), ids)], names=["ids", "text"])
+
+    return both.asNondeterministic()(text)
+
+
 @lru_cache(maxsize=1)
 def load_library(path: str) -> tiktoken.Encoding:
     return library_encoding(path)[0]
@@ -286,11 +308,6 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        bpe, out = load(path), []
-        arrays = arrays.fill_null([]) if arrays.null_count else arrays
-        values, offsets = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy()
-        for start, end in zip(offsets[:-1], offsets[1:]):
-            out.append(bpe.decode_flat(values[start:end])[0].tobytes().decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        return decoded(load(path), arrays)
 
     return text(ids)

@@ -60,12 +60,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids and back as text, with a digest of each."""
-    path = vocabulary(TRAINING_VOCABULARY)
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        sha256(bpe.decode(F.col("ids"), path)).alias("decoded_sha256"))
+    both = bpe.round_trip(F.col("text"), vocabulary(TRAINING_VOCABULARY))
+    return table(spark, data_dir, "documents").select("doc_id", both.alias("both")).select(
+        "doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+        sha256(F.concat_ws(",", F.col("both.ids").cast("array<string>"))).alias("ids_sha256"),
+        sha256(F.col("both.text")).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
