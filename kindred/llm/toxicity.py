@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.llm.flat import ODD, Texts, mixed, steps
+from kindred.llm.mixing import saved
 
 #: Labelled rows at most, on average, on which a model is fitted.
 SAMPLE_ROWS = 12_000
@@ -34,6 +35,8 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 DENSE = 0.005
 #: Log likelihood that a voter must explain, and how many voters there are at most.
 LEAST_GAIN, MAX_VOTERS = 10.0, 512
+#: Toxic texts that a voter must fire on.
+LEAST_TEXTS = 3
 #: Share of toxic texts among those with a feature that makes it a voter of its own.
 PURE = 0.95
 
@@ -122,32 +125,78 @@ def feature_sets(docs: DataFrame, text_col: str = "text", label_col: str = "labe
     return docs.select(docs[text_col].alias("_text"), docs[label_col].cast("int").alias("_label")).mapInArrow(sets, schema)
 
 
-def find_voters(texts: np.ndarray, numbers: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def common_marks(toxic: pa.ListArray) -> np.ndarray:
+    """Marks of enough toxic texts to become voters, ascending."""
+    marks, counts = np.unique(toxic.flatten().to_numpy(), return_counts=True)
+    return marks[counts >= LEAST_TEXTS]
+
+
+def counts_among(sets: DataFrame, marks: np.ndarray) -> np.ndarray:
+    """How many of the feature sets hold each of ``marks``."""
+    known = sets.sparkSession.sparkContext.broadcast(marks)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(known.value) + 1, np.int64)
+        for batch in batches:
+            total += np.bincount(places(known.value, batch["features"].flatten().to_numpy()), minlength=len(total))
+        at = np.flatnonzero(total[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["place", "n"])
+
+    found = sets.select("features").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(marks), np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def places(known: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Index of each mark in the ascending ``known``, or its length."""
+    at = np.searchsorted(known, marks)
+    return np.where(np.append(known, -1)[at] == marks, at, len(known))
+
+
+def votes_of(sets: DataFrame, voters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which voters fire on each text, and the labels."""
+    known = sets.sparkSession.sparkContext.broadcast(voters)
+
+    def fired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["features"].value_lengths().to_numpy()
+            at = places(known.value, batch["features"].flatten().to_numpy())
+            ends = np.append(0, np.cumsum(at < len(known.value)))[np.append(0, np.cumsum(sizes))]
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at[at < len(known.value)].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch["label"], lists], names=["label", "voters"])
+
+    table = sets.mapInArrow(fired, "label int, voters array<int>").toArrow()
+    votes = np.zeros((table.num_rows, len(voters)), np.float64)
+    lists = table["voters"]
+    rows = np.repeat(np.arange(table.num_rows), np.concatenate([c.value_lengths().to_numpy() for c in lists.chunks]))
+    votes[rows, np.concatenate([c.flatten().to_numpy() for c in lists.chunks])] = 1
+    return votes, table["label"].to_numpy()
+
+
+def find_voters(texts: np.ndarray, numbers: np.ndarray, seen: np.ndarray, with0: np.ndarray, n1: int, n0: int) -> np.ndarray:
     """Features that are typical of toxic texts, each for texts that no earlier one speaks for.
 
-    ``texts`` and ``numbers`` are parallel: a text and one of its features. Takes the
+    ``texts`` and ``numbers`` are parallel: a toxic text, of ``n1``, and the place of one of its
+    features in ``seen``. ``with0`` of the ``n0`` other texts have each feature. Takes the
     feature that explains most log likelihood of the labels, sets the toxic texts that
     have it aside and goes on with the rest. Then adds the frequent features that hardly
     any other text has, which speak for texts without the first ones.
     """
-    n0, left, voters = int((~toxic).sum()), toxic.copy(), []
-    with0 = np.bincount(numbers[~toxic[texts]], minlength=2 * FEATURES)
-    texts, numbers = texts[toxic[texts]], numbers[toxic[texts]]
-    seen = np.flatnonzero(np.bincount(numbers, minlength=2 * FEATURES))
-    numbers = np.searchsorted(seen, numbers).astype(np.int32)
-    with0, order = with0[seen], np.argsort(numbers, kind="stable").astype(np.int32)
+    left, voters = np.ones(n1, bool), []
+    order = np.argsort(numbers, kind="stable").astype(np.int32)
     ends = np.cumsum(np.bincount(numbers, minlength=len(seen)))
     while len(voters) < MAX_VOTERS and left.any():
         with1 = np.bincount(numbers[left[texts]], minlength=len(seen))
         share, part = left.sum() / (left.sum() + n0), with1 / np.maximum(1, with1 + with0)
         gain = with1 * np.log(np.maximum(part, 1e-9) / share) + with0 * np.log(np.maximum(1 - part, 1e-9) / (1 - share))
-        best = int(np.argmax(np.where((part > share) & (with1 >= 3), gain, 0)))
+        best = int(np.argmax(np.where((part > share) & (with1 >= LEAST_TEXTS), gain, 0)))
         if gain[best] < LEAST_GAIN or part[best] <= share:
             break
         voters.append(int(seen[best]))
         left[texts[order[ends[best] - np.count_nonzero(numbers == best) : ends[best]]]] = False
     with1 = np.bincount(numbers, minlength=len(seen))
-    gain = np.where(with1 >= PURE * (with1 + with0), with1 * np.log((toxic.sum() + n0) / toxic.sum()), 0)
+    gain = np.where(with1 >= PURE * (with1 + with0), with1 * np.log((n1 + n0) / n1), 0)
     pure = np.argsort(-gain, kind="stable")[:MAX_VOTERS]
     return np.union1d(np.array(voters, np.int64), seen[pure[gain[pure] >= 2 * LEAST_GAIN]]).astype(np.int64)
 
@@ -161,13 +210,18 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
     that does not fire abstains; one more voter fires where all others abstain.
     """
     votes = np.hstack([votes, votes.sum(axis=1, keepdims=True) == 0])
+    both = votes.T @ votes
     posterior = np.clip(labels.astype(float), 0.02, 0.98)
     for _ in range(rounds):
-        toxic, clean = posterior.sum(), (1 - posterior).sum()
-        rate1, rate0 = (posterior @ votes + 0.5) / (toxic + 1), ((1 - posterior) @ votes + 0.5) / (clean + 1)
-        rest = votes - np.outer(posterior, rate1) - np.outer(1 - posterior, rate0)
-        spread = np.sqrt((rest**2).sum(axis=0) + 1e-9)
-        together = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
+        p, q = posterior, 1 - posterior
+        toxic, clean, fired1, fired0 = p.sum(), q.sum(), p @ votes, q @ votes
+        rate1, rate0 = (fired1 + 0.5) / (toxic + 1), (fired0 + 0.5) / (clean + 1)
+        # products of what the rates leave unexplained, without a second matrix as large as the votes
+        mean1, mean0 = (p @ p) * rate1 / 2 + (p @ q) * rate0 - fired1, (q @ q) * rate0 / 2 - fired0
+        half = np.outer(rate1, mean1) + np.outer(rate0, mean0)
+        rest = both + half + half.T
+        spread = np.sqrt(np.maximum(np.diag(rest), 0) + 1e-9)
+        together = np.clip(rest / np.outer(spread, spread), 0, 1)
         share = 1 / np.maximum(1, np.where(together > 0.5, together, 0).sum(axis=0))
         fires = np.log(rate1 / rate0) * share
         label1, label0 = (posterior @ labels + 1) / (toxic + 2), ((1 - posterior) @ labels + 1) / (clean + 2)
@@ -204,22 +258,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", s
     labelled = labelled.where(labelled[label_col].isNotNull())
     share = min(1.0, sample_rows / max(1, labelled.count()))
     draw = F.pmod(F.xxhash64(key if key is not None else labelled[text_col]), F.lit(1_000_000))
-    table = feature_sets(labelled.where(draw < int(share * 1_000_000)) if share < 1 else labelled, text_col, label_col).toArrow()
-    labels = table["label"].to_numpy().astype(np.int64)
-    n1, n0 = int((labels == 1).sum()), int((labels != 1).sum())
-    if not n1 or not n0:
+    sets = feature_sets(labelled.where(draw < int(share * 1_000_000)) if share < 1 else labelled, text_col, label_col)
+    # the driver only gets the toxic texts' features, the counts of these among the others, and the votes
+    sets = saved(sets, "toxicity/features")
+    n, n1 = sets.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if n1 in (0, n):
         return Model(np.zeros(0, np.int64), np.zeros(0), -30.0)
-    lists = table["features"].combine_chunks()
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    numbers, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-    voters = find_voters(np.repeat(np.arange(len(labels), dtype=np.int32), sizes), numbers, labels == 1)
-    place = np.full(2 * FEATURES, -1, np.int32)
-    place[voters] = np.arange(len(voters))
-    hit = np.flatnonzero(place[numbers] >= 0)
-    votes = np.zeros((len(labels), len(voters)), np.float64)
-    votes[np.searchsorted(np.cumsum(sizes), hit, "right"), place[numbers[hit]]] = 1
+    toxic = pa.concat_arrays(sets.where("label = 1").select("features").toArrow()["features"].chunks)
+    seen, values = common_marks(toxic), toxic.flatten().to_numpy()
+    numbers, texts = places(seen, values), np.repeat(np.arange(n1, dtype=np.int32), toxic.value_lengths().to_numpy())
+    texts, numbers = texts[numbers < len(seen)], numbers[numbers < len(seen)].astype(np.int32)
+    voters = find_voters(texts, numbers, seen, counts_among(sets.where("label <> 1"), seen), n1, n - n1)
     if not len(voters):
-        return Model(voters, np.zeros(0), float(np.log(n1 / n0)))
+        return Model(voters, np.zeros(0), float(np.log(n1 / (n - n1))))
+    votes, labels = votes_of(sets, voters)
     weights, bias = linear_classifier(votes, label_model(votes, (labels == 1).astype(np.int64)))
     return Model(voters, weights, bias)
 
