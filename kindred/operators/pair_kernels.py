@@ -18,6 +18,10 @@ import numpy as np
 import pandas as pd
 
 COLUMN_CHUNK = 4096
+# Pairs of non-integer vectors whose squared distance is at most this share of their
+# squared lengths are measured by their differences, this many cells at a time.
+NEAR = 1e-4
+DIRECT_CELLS = 1 << 21
 
 DIAGONAL, LEFT, RIGHT = 0, 1, 2
 
@@ -51,22 +55,36 @@ def squared_distances(left: pd.DataFrame, right: pd.DataFrame | None, integral:
     used = np.unique(np.concatenate([ca, cb]))
     local_a = np.searchsorted(used, ca)
     local_b = local_a if right is None else np.searchsorted(used, cb)
+
+    def dense_parts():
+        for lo in range(0, len(used), COLUMN_CHUNK):
+            hi = min(lo + COLUMN_CHUNK, len(used))
+            ma = (local_a >= lo) & (local_a < hi)
+            dense_a = np.zeros((na, hi - lo))
+            dense_a[ra[ma], local_a[ma] - lo] = va[ma]
+            if right is None:
+                yield dense_a, dense_a
+            else:
+                mb = (local_b >= lo) & (local_b < hi)
+                dense_b = np.zeros((nb, hi - lo))
+                dense_b[rb[mb], local_b[mb] - lo] = vb[mb]
+                yield dense_a, dense_b
+
     gram = np.zeros((na, nb), dtype=np.float64)
-    for lo in range(0, len(used), COLUMN_CHUNK):
-        hi = min(lo + COLUMN_CHUNK, len(used))
-        ma = (local_a >= lo) & (local_a < hi)
-        dense_a = np.zeros((na, hi - lo))
-        dense_a[ra[ma], local_a[ma] - lo] = va[ma]
-        if right is None:
-            dense_b = dense_a
-        else:
-            mb = (local_b >= lo) & (local_b < hi)
-            dense_b = np.zeros((nb, hi - lo))
-            dense_b[rb[mb], local_b[mb] - lo] = vb[mb]
+    for dense_a, dense_b in dense_parts():
         gram += dense_a @ dense_b.T
-    d2 = sq_a[:, None] + sq_b[None, :] - 2.0 * gram
+    lengths = sq_a[:, None] + sq_b[None, :]
+    d2 = lengths - 2.0 * gram
     if integral:
-        d2 = np.rint(d2)
+        return np.maximum(np.rint(d2), 0.0)
+    # what is left of two nearly equal numbers is mostly rounding, so near pairs are measured directly
+    i, j = np.nonzero(d2 <= NEAR * lengths)
+    exact = np.zeros(len(i))
+    for dense_a, dense_b in dense_parts():
+        step = max(1, DIRECT_CELLS // dense_a.shape[1])
+        for at in range(0, len(i), step):
+            exact[at : at + step] += ((dense_a[i[at : at + step]] - dense_b[j[at : at + step]]) ** 2).sum(axis=1)
+    d2[i, j] = exact
     return np.maximum(d2, 0.0)
 
 
@@ -194,6 +212,39 @@ def pairs_kernel(key_cols: list[str], integral: bool):
     return run
 
 
+def near_kernel(radius: float, integral: bool):
+    """Unordered pairs (id_a < id_b) at most ``radius`` apart, with their squared distance."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right = _split(pdf)
+        d2 = squared_distances(left, right, integral)
+        near = d2 <= radius * radius
+        i, j = np.nonzero(np.triu(near, 1) if right is None else near)
+        a = left["item_id"].to_numpy(dtype=object)[i]
+        b = (left if right is None else right)["item_id"].to_numpy(dtype=object)[j]
+        swap = a > b
+        return pd.DataFrame({"id_a": np.where(swap, b, a), "id_b": np.where(swap, a, b), "squared_distance": d2[i, j]})
+    return run
+
+
+def attribute_kernel(key_cols: list[str], integral: bool, attributes: list[str]):
+    """Per attribute: weighted number and summed distance of the pairs that share its value, and of all pairs."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right = _split(pdf)
+        d = np.sqrt(squared_distances(left, right, integral))
+        other = left if right is None else right
+        w = np.outer(left["weight"].to_numpy(dtype=np.float64), other["weight"].to_numpy(dtype=np.float64))
+        if right is None:
+            w = np.triu(w, 1)
+        d *= w
+        rows = []
+        for name in attributes:
+            same = left[name].to_numpy()[:, None] == other[name].to_numpy()[None, :]
+            rows.append({**_keys(pdf, key_cols), "attribute": name, "n_same": int(w[same].sum()), "total_same": float(d[same].sum()),
+                         "n_all": int(w.sum()), "total": float(d.sum())})
+        return pd.DataFrame(rows)
+    return run
+
+
 def _side_views(pdf: pd.DataFrame, integral: bool):
     """(ids, others' ids, distance rows) for every item, from both sides of the pair."""
     left, right = _split(pdf)

@@ -53,7 +53,7 @@ def _group_cols(items: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame,
 
 
 def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = BLOCK_ROWS,
-                max_block_rows: int | None = None) -> DataFrame:
+                max_block_rows: int | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """Copy each item to the block pairs of its group, tagged with its side.
 
     A group of n items uses blocks of ``block_rows`` items, or up to
@@ -81,7 +81,7 @@ def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = B
         with_blocks.withColumn("_block", block)
         .select("*", other.alias("_other"))
         .select(
-            *g, "item_id", "weight", "indices", "values",
+            *g, "item_id", "weight", "indices", "values", *carried,
             F.least("_block", "_other").alias("_p"),
             F.greatest("_block", "_other").alias("_q"),
             F.when(F.col("_block") == F.col("_other"), K.DIAGONAL)
@@ -93,15 +93,17 @@ def block_pairs(items: DataFrame, group_cols: Sequence[str], block_rows: int = B
 
 def run_blocks(items: DataFrame, group_cols: Sequence[str], kernel: Callable[[list[str]], Callable],
                out_fields: list[T.StructField], block_rows: int = BLOCK_ROWS,
-               max_block_rows: int | None = None) -> DataFrame:
+               max_block_rows: int | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """Apply ``kernel`` to every block pair; returns ``(*group_cols, *out_fields)``.
 
+    ``carried`` names further columns of ``items`` that the kernel reads.
+
     ``items`` is read twice (block counts, then the blocks themselves), so it
     should be materialised, as ``distinct_vectors`` and ``entity_items`` do.
     """
     items, g = _group_cols(items, group_cols)
     spark = items.sparkSession
-    pairs = block_pairs(items.select(*g, "item_id", "weight", "indices", "values"), g, block_rows, max_block_rows)
+    pairs = block_pairs(items.select(*g, "item_id", "weight", "indices", "values", *carried), g, block_rows, max_block_rows, carried)
     key_fields = [items.schema[c] for c in g]
     schema = T.StructType([*key_fields, *out_fields])
     # The work per block pair is quadratic while its input is small, so the
@@ -183,6 +185,25 @@ def pair_quantile_summary(vectors: DataFrame, group_cols: Sequence[str] = (), in
     return measured.unionByName(equal)
 
 
+def attribute_distances(vectors: DataFrame, attributes: Sequence[str], integral: bool = True,
+                        block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(attribute, n_same, total_same, n_all, total)``: pairs that share an attribute's value, and all pairs.
+
+    Every pair is measured once for all ``attributes``, string columns of ``vectors``. Entities
+    that agree in their vector and in all attributes are measured as one.
+    """
+    items = checkpointed(vectors.groupBy("indices", "values", *attributes).agg(F.count(F.lit(1)).alias("weight"))
+                         .withColumn("item_id", F.xxhash64("indices", "values", *attributes)))
+    fields = [T.StructField("attribute", T.StringType()), T.StructField("n_same", T.LongType()), T.StructField("total_same", T.DoubleType()),
+              T.StructField("n_all", T.LongType()), T.StructField("total", T.DoubleType())]
+    measured = run_blocks(items, (), lambda g: K.attribute_kernel(g, integral, list(attributes)), fields, block_rows, MAX_BLOCK_ROWS, attributes)
+    equal = F.sum(F.shiftright(F.col("weight") * (F.col("weight") - 1), 1))
+    alike = items.agg(F.coalesce(equal, F.lit(0)).alias("n_same")).select(
+        F.explode(F.array(*map(F.lit, attributes))).alias("attribute"), "n_same", F.lit(0.0).alias("total_same"),
+        F.col("n_same").alias("n_all"), F.lit(0.0).alias("total"))
+    return measured.unionByName(alike).groupBy("attribute").agg(*[F.sum(f.name).alias(f.name) for f in fields[1:]])
+
+
 def all_pairs(vectors: DataFrame, key_col: str, integral: bool = True,
               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every unordered pair ``id_a < id_b`` of entities with its squared distance."""
@@ -246,30 +267,40 @@ def farthest_pairs(vectors: DataFrame, key_col: str, k: int, integral: bool = Tr
                       F.sqrt("squared_distance").alias("distance"))
 
 
-def sampled_mean_distance(vectors: DataFrame, key_col: str, partners: int = 5, seed: int = 7) -> DataFrame:
+def ranked_by_norm(vectors: DataFrame, key_col: str) -> DataFrame:
+    """``(item_id, vector, norm, rank)``: vectors as maps, numbered from the shortest to the longest."""
+    squares = F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x)
+    items = vectors.select(F.col(key_col).alias("item_id"), F.map_from_arrays("indices", "values").alias("vector"),
+                           squares.alias("norm"))
+    return checkpointed(sequential_index(items, [F.col("norm"), F.col("item_id")], "rank", "long"))
+
+
+def sampled_means(ranked: DataFrame, partners: int, seeds: Sequence[int]) -> DataFrame:
+    """``(seed, n_measured, mean_distance)``: one estimate of ``sampled_mean_distance`` for each seed."""
+    chance = F.pmod(F.xxhash64("seed", "item_id", "k"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    drawn = ranked.where("rank > 0").select("item_id", "vector", "rank", F.explode(F.array(*map(F.lit, seeds))).alias("seed"))
+    drawn = drawn.select("*", F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("k"))
+    drawn = drawn.select("seed", "vector", "rank", F.floor((F.col("k") + chance) / F.lit(float(partners)) * F.col("rank")).alias("lower"))
+    lower = ranked.select(F.col("vector").alias("other"), F.col("rank").alias("lower"))
+    distance = F.sqrt(map_squared_distance("vector", "other"))
+    total = drawn.join(lower, "lower").groupBy("seed").agg(F.count(F.lit(1)).alias("n_measured"), F.sum(distance * F.col("rank")).alias("total"))
+    n = ranked.agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return total.crossJoin(F.broadcast(n)).select(
+        "seed", "n_measured", (F.col("total") / F.lit(partners) / (F.col("n") * (F.col("n") - 1) / 2)).alias("mean_distance"))
+
+
+def sampled_mean_distance(vectors: DataFrame, key_col: str, partners: int = 16, seed: int = 7) -> DataFrame:
     """Mean pair distance estimated from ``partners`` random partners of each entity.
 
     Entities are ranked by norm. The entity at rank r stands for its r pairs with
-    entities of lower rank; it is measured against ``partners`` random ones of them, and
-    their mean counts r times. A distance depends mostly on the larger norm, so partners
-    of lower rank differ little and a few are enough, for a hot entity too. The work
+    entities of lower rank; it is measured against ``partners`` of them, one drawn from each
+    of as many equal parts of these ranks, and their mean counts r times. A distance depends
+    mostly on the norms, so few partners are enough, for a hot entity too. The work
     grows with the entities, not with their pairs, and is alike at every size.
 
     Returns one row ``(n_entities, n_measured, mean_distance)``; the mean is NULL below
     two entities.
     """
-    squares = F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x)
-    items = vectors.select(F.col(key_col).alias("item_id"), F.map_from_arrays("indices", "values").alias("vector"),
-                           squares.alias("norm"))
-    ranked = checkpointed(sequential_index(items, [F.col("norm"), F.col("item_id")], "rank"))
-    draw = F.transform(F.sequence(F.lit(1), F.lit(partners)), lambda k: F.floor(
-        F.pmod(F.xxhash64(F.lit(seed), "item_id", k), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("rank")))
-    drawn = ranked.where("rank > 0").select("vector", "rank", F.explode(draw).alias("lower"))
-    lower = ranked.select(F.col("vector").alias("other"), F.col("rank").cast("long").alias("lower"))
-    distance = F.sqrt(map_squared_distance("vector", "other"))
-    total = drawn.join(lower, "lower").agg(F.count(F.lit(1)).alias("n_measured"),
-                                           F.sum(distance * F.col("rank")).alias("total"))
-    n = F.col("n_entities").cast("double")
-    return ranked.agg(F.count(F.lit(1)).alias("n_entities")).crossJoin(total).select(
-        "n_entities", "n_measured",
-        F.when(n >= 2, F.col("total") / F.lit(partners) / (n * (n - 1) / 2)).alias("mean_distance"))
+    ranked = ranked_by_norm(vectors, key_col)
+    found = sampled_means(ranked, partners, [seed]).agg(F.coalesce(F.max("n_measured"), F.lit(0)).alias("n_measured"), F.max("mean_distance").alias("mean_distance"))
+    return ranked.agg(F.count(F.lit(1)).alias("n_entities")).crossJoin(found)

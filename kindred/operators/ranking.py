@@ -17,8 +17,11 @@ from kindred.operators.storage import checkpointed
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def sequential_index(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Add ``name`` = 0..n-1 following ``order`` (which must be a total order)."""
+def sequential_index(df: DataFrame, order: list[Column], name: str, kind: str = "int") -> DataFrame:
+    """Add ``name`` = 0..n-1 following ``order`` (which must be a total order).
+
+    More than 2^31 rows need the ``kind`` ``"long"``.
+    """
     numbered = checkpointed(
         df.orderBy(*order).withColumn("_seq", F.monotonically_increasing_id())
     )
@@ -32,7 +35,7 @@ def sequential_index(df: DataFrame, order: list[Column], name: str) -> DataFrame
     return (
         numbered.withColumn("_part", part)
         .join(F.broadcast(starts), "_part")
-        .select(*[F.col(c) for c in df.columns], (F.col("_start") + local).cast("int").alias(name))
+        .select(*[F.col(c) for c in df.columns], (F.col("_start") + local).cast(kind).alias(name))
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators import similarity as S
+from kindred.operators.components import components
+from kindred.operators.recommendations import recommended
 from kindred.operators.storage import checkpointed, new_run_dir
 from kindred.sources.tables import read_table
 
@@ -173,3 +175,30 @@ def sparse_similarity_report(spark: SparkSession, data_dir: str, out_dir: str |
 def approx_column_similarities_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine estimates of the sparse matrix from a sample of its cells."""
     return S.sampled_cosine_entries(_cells(spark, data_dir))
+
+
+def _finite_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed non-zero cells of the sparse matrix, without values that are no finite number."""
+    cells = read_table(spark, data_dir, "matrix_cells").where(F.abs("value") < float("inf"))
+    return S.matrix_cells(cells, "row_id", "col_id", "value")
+
+
+def column_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each row of the sparse matrix, the ``k`` columns it lacks that are most like those it has.
+
+    A column's score is the sum of the row's values times their columns' cosine with it.
+    """
+    cells = checkpointed(_finite_cells(spark, data_dir))
+    best = recommended(cells, S.cosine_entries(S.sparse_gram(cells)), k)
+    return best.select(F.col("row").alias("row_id"), "rank", F.col("col").cast("int").alias("col_id"), "score")
+
+
+def column_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Groups of columns that are alike directly or through others, each named by its lowest column."""
+    cells = checkpointed(_finite_cells(spark, data_dir))
+    links = S.cosine_entries(S.sparse_gram(cells)).where(F.round("cosine", 9) >= threshold)
+    roots = components(links.select(F.col("i").alias("a"), F.col("j").alias("b")))
+    columns = cells.select(F.col("col").alias("col_id")).distinct()
+    named = columns.join(roots, F.col("col_id") == F.col("id"), "left").select("col_id", F.coalesce("root", "col_id").alias("group_id"))
+    sizes = named.groupBy(F.col("group_id").alias("of")).agg(F.count("*").alias("group_size"))
+    return named.join(sizes, F.col("group_id") == F.col("of")).select("col_id", "group_id", "group_size")

@@ -20,6 +20,9 @@ from kindred.operators import dispersion as D
 from kindred.operators import encoding as E
 from kindred.operators import pairs as P
 from kindred.operators import similarity as S
+from kindred.operators.clusters import clustered
+from kindred.operators.near_pairs import pairs_within
+from kindred.operators.storage import checkpointed
 from kindred.sources.tables import read_table
 
 
@@ -180,6 +183,72 @@ def entity_mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.per_entity_distances(vectors, "entity_key")
 
 
+def entity_pairs_within_distance(spark: SparkSession, data_dir: str, radius: float = 3.0) -> DataFrame:
+    """Entities that are nearly alike: every pair at most ``radius`` apart, with its distance.
+
+    Most pairs are ruled out together, before they are formed.
+    """
+    _, vectors = observation_vectors(spark, data_dir)
+    return pairs_within(vectors, "entity_key", radius).select("id_a", "id_b", F.sqrt("squared_distance").alias("distance"))
+
+
+def label_spread_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labels drive the spread of entities: each label's share of the summed squared distances.
+
+    Over all pairs, the squared differences of a count add up to ``N * sum(n^2) - sum(n)^2``,
+    so two sums per label are enough and no pair is formed. They are exact decimals.
+    """
+    counts = entity_category_counts(spark, data_dir)
+    n = F.col("n").cast("decimal(19,0)")
+    sums = counts.groupBy("label").agg(F.count(F.lit(1)).alias("n_entities"), F.sum(n * n).alias("squares"),
+                                       F.sum(n).alias("total"))
+    entities = counts.agg(F.count_distinct("entity_key").cast("decimal(19,0)").alias("entities"))
+    spread = (F.col("entities") * F.col("squares") - F.col("total") * F.col("total")).cast("double")
+    found = checkpointed(sums.crossJoin(F.broadcast(entities)).select("label", "n_entities", spread.alias("squared_spread")))
+    whole = found.agg(F.sum("squared_spread").alias("whole"))
+    return found.crossJoin(F.broadcast(whole)).select(
+        "label", "n_entities", "squared_spread", F.when(F.col("whole") > 0, F.col("squared_spread") / F.col("whole")).alias("share"))
+
+
+def entity_clusters(spark: SparkSession, data_dir: str, k: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Entities in ``k`` clusters by their mix of labels: ``(entity_key, cluster, distance)``.
+
+    An entity's vector holds the share of its rows with each label; ``distance`` is to the mean
+    of its cluster. The means are written as ``centres`` (cluster, label, mean share) under
+    ``out_dir``, or a fresh run folder of the session's work folder.
+    """
+    from kindred.operators.storage import new_run_dir
+
+    out = (out_dir or new_run_dir(spark, "entity_clusters")).rstrip("/")
+    vocabulary, counts = observation_vectors(spark, data_dir)
+    vocabulary = checkpointed(vocabulary)
+    total = F.aggregate("values", F.lit(0.0), lambda a, x: a + x)
+    shares = checkpointed(counts.withColumn("total", total).withColumn("values", F.transform("values", lambda v: v / F.col("total"))).drop("total"))
+    members, centres = clustered(shares, k)
+    labels = vocabulary.select(F.col("category_index").alias("index"), F.col("category").alias("label"))
+    centres.join(labels, "index").select("cluster", "label", F.col("mean").alias("mean_share")).write.mode("errorifexists").parquet(f"{out}/centres")
+    return shares.join(members, ["indices", "values"]).select("entity_key", "cluster", "distance")
+
+
+ATTRIBUTES = ["segment", "channel", "region_code", "tier"]
+
+
+def attribute_separation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which profile attribute best explains how entities differ.
+
+    Per attribute, the average distance between entities that share its value and between
+    those that do not; ``separation`` is the second over the first. Missing values are a value
+    of their own. All pairs are measured once, for all attributes together.
+    """
+    _, vectors = observation_vectors(spark, data_dir)
+    profiles = read_table(spark, data_dir, "entity_profiles").select("entity_key", *[fill_missing(a).alias(a) for a in ATTRIBUTES])
+    sums = P.attribute_distances(vectors.join(profiles, "entity_key"), ATTRIBUTES)
+    n_different, same = F.col("n_all") - F.col("n_same"), F.when(F.col("n_same") > 0, F.col("total_same") / F.col("n_same"))
+    different = F.when(n_different > 0, (F.col("total") - F.col("total_same")) / n_different)
+    return sums.select("attribute", "n_same", same.alias("avg_same"), n_different.alias("n_different"), different.alias("avg_different"),
+                       F.when(same > 0, different / same).alias("separation"))
+
+
 def entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unordered pair of distinct entities with their distance."""
     _, vectors = observation_vectors(spark, data_dir)
@@ -375,7 +444,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
                                        F.lit(None).cast("double").alias("q75")))
 
 
-def approx_average_distance_sampled(spark: SparkSession, data_dir: str, partners: int = 5, seed: int = 7) -> DataFrame:
+def approx_average_distance_sampled(spark: SparkSession, data_dir: str, partners: int = 16, seed: int = 7) -> DataFrame:
     """Average pair distance estimated from a few random partners of each entity.
 
     See ``pairs.sampled_mean_distance``; ``n_pairs_used`` counts the measured pairs.

@@ -144,7 +144,7 @@ def test_sampled_average_is_close_over_seeds(spark):
     n = v.count()
     for seed in range(12):
         r = P.sampled_mean_distance(v, "id", seed=seed).first()
-        assert r["n_entities"] == n and r["n_measured"] == 5 * (n - 1)
+        assert r["n_entities"] == n and r["n_measured"] == 16 * (n - 1)
         assert close(r["mean_distance"], exact, rel=0.02)
 
 

@@ -3,11 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kindred.operators import similarity as S
+from kindred.operators.recommendations import recommended
 
 from numeric_checks import close
 
@@ -138,3 +140,22 @@ def test_a_row_with_most_cells_is_split(spark):
                 want[i, j] = (dot + a * b, co + 1)
     got = S.sparse_gram(df, block_cells=8).collect()
     assert len(got) == len(want) and {(r["i"], r["j"]): (r["dot"], r["co"]) for r in got} == want
+
+
+@pytest.mark.parametrize("part_bytes", [200, 1 << 20])
+def test_recommended_columns_equal_a_plain_product(spark, part_bytes):
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(40, 15)) * (rng.random((40, 15)) < 0.4), 1)
+    x[7], x[:, 3] = np.arange(1, 16) % 7, 0  # one row has almost all columns, one column no cell
+    cells = spark.createDataFrame([(r, 10 * int(c), float(x[r, c])) for r, c in zip(*map(np.ndarray.tolist, np.nonzero(x)))], "row long, col int, value double")
+    norms = np.where(np.linalg.norm(x, axis=0) > 0, np.linalg.norm(x, axis=0), 1)
+    cosines = x.T @ x / np.outer(norms, norms)
+    scores = np.round(x @ (cosines - np.diag(np.diag(cosines))), 9)
+    want = {}
+    for r in range(40):
+        best = sorted((-scores[r, c], c) for c in range(15) if x[r, c] == 0 and scores[r, c] > 0)[:3]
+        want.update({(r, i + 1): (10 * c, -s) for i, (s, c) in enumerate(best)})
+    got = recommended(cells, S.cosine_entries(S.sparse_gram(cells)), 3, part_bytes).collect()
+    assert {(r["row"], r["rank"]): r["col"] for r in got} == {k: v[0] for k, v in want.items()}
+    assert all(abs(r["score"] - want[r["row"], r["rank"]][1]) < 1e-8 for r in got)
+    assert recommended(cells.limit(0), S.cosine_entries(S.sparse_gram(cells.limit(0))), 3).count() == 0

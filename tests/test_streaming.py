@@ -7,6 +7,7 @@ from collections import Counter
 from kindred.sources.tables import OBSERVATIONS
 from kindred.streaming import category_counts as C
 from kindred.streaming import incremental as I
+from kindred.streaming import unique_rows as U
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -86,3 +87,20 @@ def test_merging_a_batch_twice_changes_nothing(spark, scratch_dir):
     assert max(v[1] for k, v in got.items() if k[0] == "hot").replace(tzinfo=dt.timezone.utc) == latest
     log = I.merged_batches(spark, table).collect()
     assert sorted(r["batch"] for r in log) == ["a", "b"]
+
+
+def test_unique_rows_survive_restarts_and_late_copies(spark, scratch_dir):
+    landing, sink, ck = (os.path.join(scratch_dir, d) for d in ("landing", "sink", "ck"))
+    first, second = made_up_rows(0, 40), made_up_rows(40, 40)
+    before = spark.conf.get(U.STATE_STORE)
+    for rows in (first, second, [first[5], second[7], (500, None, None, None, T0, None), (501, None, None, None, T0, None)]):
+        land(spark, landing, rows)
+        U.run_unique_observations(spark, landing, sink, ck)
+    # a stop between writing a batch and noting that it is done: the batch runs again
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    U.run_unique_observations(spark, landing, sink, ck)
+    got = [tuple(r) for r in U.unique_observations(spark, sink).select("obs_id", "entity_key", "category").collect()]
+    want = {r[:3] for r in first + second} | {(500, None, None), (501, None, None)}
+    assert len(got) == len(want) and set(got) == want
+    assert spark.conf.get(U.STATE_STORE) == before
