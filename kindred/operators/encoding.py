@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kindred.functions.labels import MISSING_TOKEN, fill_missing
 from kindred.functions.vectors import one_hot, sparse_to_dense
 from kindred.operators.ranking import sequential_index
+from kindred.operators.storage import checkpointed
 
 
 def labelled(df: DataFrame, key_col: str, category_col: str,
@@ -35,15 +36,29 @@ def fit_vocabulary(df: DataFrame, col: str) -> DataFrame:
 
     Returns ``(category string, category_index int, frequency bigint)``.
     """
-    counts = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(F.col(col).alias("category"))
-        .agg(F.count(F.lit(1)).alias("frequency"))
+    return vocabulary_of(label_counts(df, [], col), col)
+
+
+def vocabulary_of(counts: DataFrame, label_col: str = "label", count_col: str = "n") -> DataFrame:
+    """The vocabulary of rows that are already counted by label and any keys, see ``fit_vocabulary``."""
+    frequencies = (
+        counts.where(F.col(label_col).isNotNull())
+        .groupBy(F.col(label_col).alias("category"))
+        .agg(F.sum(count_col).alias("frequency"))
     )
-    indexed = sequential_index(counts, [F.desc("frequency"), F.asc("category")], "category_index")
+    indexed = sequential_index(frequencies, [F.desc("frequency"), F.asc("category")], "category_index")
     return indexed.select("category", "category_index", "frequency")
 
 
+def counted(df: DataFrame, key_cols: Sequence[str], label_col: str = "label") -> tuple[DataFrame, DataFrame]:
+    """``(vocabulary, counts)`` of ``df``, which is read only once.
+
+    The counts per (keys, label) are stored; the vocabulary adds them up.
+    """
+    counts = checkpointed(label_counts(df, key_cols, label_col))
+    return vocabulary_of(counts, label_col), counts
+
+
 def with_vocabulary_size(df: DataFrame, vocabulary: DataFrame, name: str = "_width") -> DataFrame:
     """Attach K, the vocabulary size, as column ``name`` on every row.
 
@@ -138,8 +153,7 @@ def entity_count_vectors(df: DataFrame, key_col: str, label_col: str = "label",
 
     Returns ``(vocabulary, vectors)``.
     """
-    vocabulary = fit_vocabulary(df, label_col)
-    counts = label_counts(df, [*group_cols, key_col], label_col)
+    vocabulary, counts = counted(df, [*group_cols, key_col], label_col)
     return vocabulary, sparse_vectors(counts, [*group_cols, key_col], vocabulary, label_col)
 
 

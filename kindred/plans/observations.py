@@ -144,8 +144,7 @@ def dispersion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     source counts only its rows from that source.
     """
     obs = labelled_observations(spark, data_dir)
-    vocabulary = E.fit_vocabulary(obs, "label")
-    counts = E.label_counts(obs, ["source", "entity_key"], "label")
+    vocabulary, counts = E.counted(obs, ["source", "entity_key"])
     vectors = E.sparse_vectors(counts, ["source", "entity_key"], vocabulary)
     return D.dispersion(vectors, ["source"])
 
@@ -158,8 +157,7 @@ def monthly_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = labelled_observations(spark, data_dir).where(F.col("observed_at").isNotNull())
     obs = obs.withColumn("month", F.to_date(F.date_trunc("month", F.convert_timezone(
         F.current_timezone(), F.lit("UTC"), F.col("observed_at").cast("timestamp_ntz")))))
-    vocabulary = E.fit_vocabulary(obs, "label")
-    counts = E.label_counts(obs, ["month", "entity_key"], "label")
+    vocabulary, counts = E.counted(obs, ["month", "entity_key"])
     vectors = E.sparse_vectors(counts, ["month", "entity_key"], vocabulary)
     return D.dispersion(vectors, ["month"])
 
@@ -198,7 +196,7 @@ def label_spread_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     Over all pairs, the squared differences of a count add up to ``N * sum(n^2) - sum(n)^2``,
     so two sums per label are enough and no pair is formed. They are exact decimals.
     """
-    counts = entity_category_counts(spark, data_dir)
+    counts = checkpointed(entity_category_counts(spark, data_dir))
     n = F.col("n").cast("decimal(19,0)")
     sums = counts.groupBy("label").agg(F.count(F.lit(1)).alias("n_entities"), F.sum(n * n).alias("squares"),
                                        F.sum(n).alias("total"))
@@ -312,9 +310,9 @@ def dispersion_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = (out_dir or new_run_dir(spark, "dispersion_report")).rstrip("/")
     quarantined_observations(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/quarantine")
     obs = labelled_observations(spark, data_dir)
-    E.fit_vocabulary(obs, "label").write.mode("errorifexists").parquet(f"{out}/vocabulary")
+    vocabulary, counts = E.counted(obs, ["entity_key"])
+    vocabulary.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     vocabulary = spark.read.parquet(f"{out}/vocabulary")
-    counts = E.label_counts(obs, ["entity_key"], "label")
     E.sparse_vectors(counts, ["entity_key"], vocabulary).write.mode("errorifexists").parquet(
         f"{out}/entity_vectors")
     vectors = spark.read.parquet(f"{out}/entity_vectors")
@@ -379,9 +377,9 @@ def entity_vector_build(spark: SparkSession, data_dir: str, out_dir: str | None
     job = f"entity_vector_build/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
     out = (out_dir or stable_job_dir(spark, job)).rstrip("/")
     obs = labelled_observations(spark, data_dir)
-    E.fit_vocabulary(obs, "label").write.mode("overwrite").parquet(f"{out}/vocabulary")
+    vocabulary, counts = E.counted(obs, ["entity_key"])
+    vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocabulary = spark.read.parquet(f"{out}/vocabulary")
-    counts = E.label_counts(obs, ["entity_key"], "label")
     vectors = E.sparse_vectors(counts, ["entity_key"], vocabulary)
     vectors.withColumn("n_rows", F.aggregate("values", F.lit(0.0), lambda a, x: a + x).cast("long")).write.mode(
         "overwrite").parquet(f"{out}/entity_vectors")
@@ -396,8 +394,8 @@ def category_cooccurrence_similarity(spark: SparkSession, data_dir: str) -> Data
     entity has both of.
     """
     obs = labelled_observations(spark, data_dir)
-    vocabulary = E.fit_vocabulary(obs, "label")
-    counts = E.index_labels(E.label_counts(obs, ["entity_key"], "label"), "label", vocabulary)
+    vocabulary, counts = E.counted(obs, ["entity_key"])
+    counts = E.index_labels(counts, "label", vocabulary)
     cells = counts.select(F.col("entity_key").alias("row"), F.col("category_index").alias("col"),
                           F.col("n").cast("double").alias("value"))
     entries = S.cosine_entries(S.sparse_gram(cells))
@@ -506,12 +504,11 @@ def cleaned_label_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct labels and is joined back to those counts, never to raw rows.
     The vocabulary orders the cleaned labels by their row counts.
     """
-    counts = E.label_counts(labelled_observations(spark, data_dir), ["entity_key"], "label")
+    counts = checkpointed(E.label_counts(labelled_observations(spark, data_dir), ["entity_key"], "label"))
     mapping = counts.select("label").distinct().withColumn("clean", clean_label("label"))
     cleaned = (counts.join(mapping, "label")
                .groupBy("entity_key", F.col("clean").alias("label")).agg(F.sum("n").alias("n")))
-    frequencies = cleaned.groupBy(F.col("label").alias("category")).agg(F.sum("n").alias("frequency"))
-    vocabulary = E.sequential_index(frequencies, [F.desc("frequency"), F.asc("category")], "category_index")
+    vocabulary = E.vocabulary_of(cleaned)
     return D.dispersion(E.sparse_vectors(cleaned, ["entity_key"], vocabulary))
 
 

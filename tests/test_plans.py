@@ -16,9 +16,15 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_entity_vectors_scan_only_key_and_category(spark, small):
-    _, vectors = observations.observation_vectors(spark, small)
-    text = plan(vectors)
+def test_entity_vectors_read_the_rows_once(spark, small):
+    """Rows are read to be counted; vocabulary and vectors come from the stored counts."""
+    vocabulary, vectors = observations.observation_vectors(spark, small)
+    assert "observations.parquet" in plan(observations.entity_category_counts(spark, small))
+    assert "FileScan" not in plan(vocabulary) + plan(vectors)
+
+
+def test_counts_scan_only_key_and_category(spark, small):
+    text = plan(observations.entity_category_counts(spark, small))
     assert "ReadSchema: struct<entity_key:string,category:string>" in text or \
         "struct<entity_key:string,category:string>" in text
     assert "IsNotNull(entity_key)" in text
