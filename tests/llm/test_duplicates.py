@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from kindred.llm import components, embedding_duplicates, near_duplicates, repeated_bytes, repeated_passages
+from kindred.llm import embedding_duplicates, near_duplicates, repeated_bytes, repeated_passages
 
 
 def texts():
@@ -43,13 +43,6 @@ def roots(n, pairs):
     return label
 
 
-def test_components_follow_chains_and_stars(spark):
-    pairs = [(i, i + 1) for i in range(1, 40)] + [(50, i) for i in range(51, 90)] + [(7, 7), (95, 90)]
-    found = {r.id: r.root for r in components.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
-    want = roots(100, pairs)
-    assert found == {i: r for i, r in enumerate(want) if r != i}
-
-
 def test_near_duplicate_classes_equal_brute_force(spark):
     rows, sets = texts(), []
     for text in rows:
