@@ -59,8 +59,8 @@ def count_tokens(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLA
         width, boundary = overlap, None
         while boundary is None:
             low = max(begin, end - width)
-            if low == begin and width > overlap:  # no boundary in this chunk at all: make it longer
-                end = min(len(text), end + chunk)
+            if low == begin and width > overlap:  # no boundary in this chunk at all: make it twice as long
+                end = min(len(text), 2 * end - start)
                 left, width = token_starts(tokenizer, text, start, end), overlap
                 if end == len(text):
                     break

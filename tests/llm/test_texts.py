@@ -140,6 +140,22 @@ def test_spliced_counts_equal_a_whole_encoding(name):
             assert token_counts.count_tokens(tokenizer, text, chunk, overlap) == len(tokenizer.encode(text, add_special_tokens=False))
 
 
+def test_a_text_without_white_space_is_read_a_few_times_only():
+    class Counting:
+        """A tokenizer that keeps how many characters it was given."""
+
+        def __init__(self):
+            self.inner, self.read = token_counts.load(vocabulary("word_bpe_49k.json")), 0
+
+        def encode(self, text, **options):
+            self.read += len(text)
+            return self.inner.encode(text, **options)
+
+    tokenizer, text = Counting(), "".join(random.Random(6).choices("漢字仮名交じり文", k=60_000))
+    assert token_counts.count_tokens(tokenizer, text, 1000, 50) == len(tokenizer.inner.encode(text, add_special_tokens=False))
+    assert tokenizer.read < 5 * len(text)
+
+
 def test_token_counts_of_odd_texts(spark):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
