@@ -1,4 +1,4 @@
-"""Near-duplicate texts: an exact n-gram Jaccard join with a count-vector R-tree.
+"""Near-duplicate texts: an n-gram Jaccard join with a count-vector R-tree.
 
 1. Every text becomes the set of its distinct word 5-grams. Equal sets are one node.
 2. Sets that may be alike meet by a banded sketch. A pair at the threshold shares no
@@ -15,6 +15,7 @@ than two blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ PERCENT = 80
 BANDS, ROWS = 80, 6
 #: Coordinates of a count vector, points of a leaf, sets of a block.
 GROUPS, LEAF, BLOCK = 64, 32, 1024
+#: Members of small clusters that share a task, on average.
+SHARED = 128
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -198,15 +201,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     placed = placed.select(F.col("id").alias("member"), "cluster", "blocks", others.alias("pairs"))
 
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(placed, F.col("id") == F.col("member"))
-    links = components(verified_links(with_sets(texts)))
+    links = components(verified_links(with_sets(texts, math.ceil(clusters.count() / SHARED))))
     named = made.join(nodes.withColumnsRenamed({"set_a": "of_a", "set_b": "of_b"}), (F.col("set_a") == F.col("of_a")) & (F.col("set_b") == F.col("of_b")) & (F.col("n_shingles") > 0), "left")
     links = links.select(F.col("id").alias("_id"), "root")
     return named.join(links, F.col("node") == F.col("_id"), "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "node", "id").alias("component_id"))
 
 
-def with_sets(texts: DataFrame) -> DataFrame:
-    """The n-gram sets of cluster members, once for each task that compares them."""
+def with_sets(texts: DataFrame, shared: int) -> DataFrame:
+    """The n-gram sets of cluster members, once for each task that compares them.
+
+    Small clusters are dealt over as many tasks as ``shared``; a pair of blocks of a large one has its own.
+    """
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,6 +226,5 @@ def with_sets(texts: DataFrame) -> DataFrame:
     schema = T.StructType([*kept.drop("text").schema.fields, T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = kept.mapInArrow(made, schema).where(F.size("shingles") > 0)
     spread = sets.select("id", "cluster", "blocks", F.explode("pairs").alias("pair"), "shingles")
-    # small clusters share tasks; a pair of blocks of a large one has its own
-    shared = F.pmod(F.xxhash64("cluster"), F.lit(4096))
-    return spread.select("id", "cluster", "shingles", F.when(F.col("blocks") == 1, shared).otherwise(F.xxhash64("cluster", "pair")).alias("task"))
+    own = F.pmod(F.xxhash64("cluster"), F.lit(max(1, shared)))
+    return spread.select("id", "cluster", "shingles", F.when(F.col("blocks") == 1, own).otherwise(F.xxhash64("cluster", "pair")).alias("task"))
