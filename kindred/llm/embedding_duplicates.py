@@ -62,8 +62,9 @@ class Cells:
 
     def __init__(self, centres: np.ndarray, threshold: float):
         self.centres = centres
-        apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-        self.margin = apart * math.sqrt(2 - 2 * threshold) / 2 + 1e-9
+        squares = (centres * centres).sum(axis=1)
+        apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * centres @ centres.T, 0))
+        self.margin = apart * math.sqrt(2 - 2 * threshold) / 2 + 1e-7  # more than rounding takes from near centres
 
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The home cell of each vector, and for every cell whether it is home or visited."""
@@ -107,7 +108,8 @@ def near_duplicate_vectors(
     Vectors are linked when their labels are equal and not NULL and their cosine is at
     least ``threshold``. ``component_id`` is the smallest id reachable by links; the row
     with that id is kept. Vectors that are NULL, zero, of another width than most, or
-    hold NULL or non-finite values are linked with nothing. Ids are whole numbers.
+    hold NULL or non-finite values are linked with nothing. Ids are whole numbers. Rows that
+    repeat an id are one node: each shows the links of all of them. No rows give no rows.
     """
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[label_col].cast("string").alias("label"), vectors[vector_col].alias("vector"))
     usable = rows.where("id is not null and label is not null and vector is not null")
