@@ -181,13 +181,15 @@ class ByteBpe:
         return tuple(tokens)
 
     def _word(self, word: str) -> tuple[int, ...]:
-        tokens = self.words.get(word)
+        # a word with its space is a piece, and remembered as one
+        known, key = (self.cache, word[1:]) if word[0] == " " and not word[-1].isspace() else (self.words, word)
+        tokens = known.get(key)
         if tokens is None:
             tokens = self.encode_word(word)
             if len(word) <= CACHED_LENGTH:
-                if len(self.words) >= CACHED_PIECES:
-                    self.words.clear()
-                self.words[word] = tokens
+                if len(known) >= CACHED_PIECES:
+                    known.clear()
+                known[key] = tokens
         return tokens
 
     def _piece(self, piece: str) -> tuple[int, ...] | None:
