@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators import similarity as S
 from kindred.operators.components import components
+from kindred.operators.projection import principal_components as components_of, projected
 from kindred.operators.recommendations import recommended
 from kindred.operators.storage import checkpointed, new_run_dir
 from kindred.sources.tables import read_table
@@ -202,3 +203,17 @@ def column_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
     named = columns.join(roots, F.col("col_id") == F.col("id"), "left").select("col_id", F.coalesce("root", "col_id").alias("group_id"))
     sizes = named.groupBy(F.col("group_id").alias("of")).agg(F.count("*").alias("group_size"))
     return named.join(sizes, F.col("group_id") == F.col("of")).select("col_id", "group_id", "group_size")
+
+
+def principal_components(spark: SparkSession, data_dir: str, k: int = 6, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` independent directions that keep most of the variance of the matrix columns.
+
+    One row per component and column: ``(component, j, loading, variance, share)``. Each valid
+    row's ``scores`` along them are written under ``out_dir``, or a fresh run folder.
+    """
+    out = (out_dir or new_run_dir(spark, "principal_components")).rstrip("/")
+    valid = _valid_rows(spark, data_dir)
+    means, found = components_of(valid, "features", MATRIX_WIDTH, k)
+    projected(valid, "row_id", "features", means, [loadings for _, _, loadings in found]).write.mode("errorifexists").parquet(f"{out}/scores")
+    rows = [(c, j, float(x), variance, share) for c, (variance, share, loadings) in enumerate(found, 1) for j, x in enumerate(loadings)]
+    return spark.createDataFrame(rows, "component int, j int, loading double, variance double, share double")

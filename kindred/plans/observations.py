@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.labels import MISSING_TOKEN, clean_label, fill_missing
@@ -21,6 +21,7 @@ from kindred.operators import encoding as E
 from kindred.operators import pairs as P
 from kindred.operators import similarity as S
 from kindred.operators.clusters import clustered
+from kindred.operators.group_differences import group_differences
 from kindred.operators.near_pairs import pairs_within
 from kindred.operators.storage import checkpointed
 from kindred.sources.tables import read_table
@@ -247,6 +248,37 @@ def attribute_separation_report(spark: SparkSession, data_dir: str) -> DataFrame
                        F.when(same > 0, different / same).alias("separation"))
 
 
+def group_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether groups of entities differ in their mix of labels or only by chance, per profile attribute.
+
+    ``explained`` is the part of the spread that lies between the groups; ``p_value`` is how
+    often groups of the same sizes explain as much when they are drawn at random.
+    """
+    profiles = read_table(spark, data_dir, "entity_profiles").select("entity_key", *[fill_missing(a).alias(a) for a in ATTRIBUTES])
+    return group_differences(checkpointed(entity_category_counts(spark, data_dir)), profiles, "entity_key", ATTRIBUTES)
+
+
+def segment_distinctive_labels(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What sets each segment apart: the ``k`` labels that more of its entities have than of all others.
+
+    ``share`` is the part of the segment's entities with the label, ``share_elsewhere`` that of
+    all other segments together.
+    """
+    profiles = read_table(spark, data_dir, "entity_profiles").select("entity_key", "segment")
+    held = checkpointed(labelled_observations(spark, data_dir).select("entity_key", "label").distinct().join(profiles, "entity_key"))
+    sizes = held.groupBy("segment").agg(F.count_distinct("entity_key").alias("size"))
+    sizes = sizes.crossJoin(F.broadcast(sizes.agg(F.sum("size").alias("entities"))))
+    counts = held.groupBy("segment", "label").agg(F.count(F.lit(1)).alias("n_entities"))
+    everywhere = counts.groupBy("label").agg(F.sum("n_entities").alias("n_everywhere"))
+    others = F.col("entities") - F.col("size")
+    shares = counts.join(everywhere, "label").join(sizes, "segment").where(others > 0).select(
+        "segment", "label", "n_entities", (F.col("n_entities") / F.col("size")).alias("share"),
+        ((F.col("n_everywhere") - F.col("n_entities")) / others).alias("share_elsewhere"))
+    ahead = F.round(F.col("share") - F.col("share_elsewhere"), 9)
+    ranked = shares.where(ahead > 0).withColumn("rank", F.row_number().over(Window.partitionBy("segment").orderBy(ahead.desc(), "label")))
+    return ranked.where(F.col("rank") <= k).select("segment", "rank", "label", "n_entities", "share", "share_elsewhere")
+
+
 def entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unordered pair of distinct entities with their distance."""
     _, vectors = observation_vectors(spark, data_dir)
