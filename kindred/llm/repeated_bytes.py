@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.flat import ODD, mixed, repeated, steps, text_buffers
 from kindred.llm.mixing import saved
-from kindred.llm.repeated_passages import LAST_ID, distinct_in_text, later
+from kindred.llm.repeated_passages import LAST_ID, beyond, distinct_in_text, later, occurring_twice
 from kindred.llm.suffixes import suffix_order
 
 #: Bytes of a string that must not occur twice, and of the grams that own it.
@@ -87,7 +87,7 @@ def per_text(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def owner_hashes(texts: DataFrame, length: int) -> DataFrame:
-    """``(hash, id)`` of the owners in each text; twice if the text repeats one."""
+    """``(hash, id, spread)`` of the owners in each text; twice if the text repeats one. See ``beyond`` for ``spread``."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,9 +96,10 @@ def owner_hashes(texts: DataFrame, length: int) -> DataFrame:
                 if found:
                     h, text = (np.concatenate(c) for c in zip(*found))
                     at = distinct_in_text(h, text, 2)
-                    yield pa.RecordBatch.from_arrays([pa.array(h[at].view(np.int64)), part["id"].take(pa.array(text[at]))], names=["hash", "id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(h[at].view(np.int64)), part["id"].take(pa.array(text[at])), beyond(h[at], text[at], 2)],
+                                                     names=["hash", "id", "spread"])
 
-    return texts.mapInArrow(made, "hash long, id long")
+    return texts.mapInArrow(made, "hash long, id long, spread int")
 
 
 def stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -210,10 +211,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     an id lose what any of them loses.
     """
     texts = docs.select(later(docs[id_col]).alias("id"), docs[text_col].alias("text"))
-    same = Window.partitionBy("hash").orderBy("id")
-    twice = owner_hashes(texts, length).select("hash", "id", F.lag("id").over(same).alias("before"), F.lead("id").over(same).alias("after"))
-    twice = twice.where("before is not null or after is not null")
-    seen = saved(twice.groupBy(F.col("id").alias("of")).agg(F.collect_set("hash").alias("seen")), "repeated_bytes/owners")
+    seen = saved(occurring_twice(owner_hashes(texts, length)), "repeated_bytes/owners")
     tasks = 1 + (seen.agg(F.sum(F.size("seen"))).first()[0] or 0) // GATHERED
 
     def compare(table: pa.Table) -> pa.Table:

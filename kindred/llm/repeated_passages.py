@@ -36,6 +36,19 @@ def distinct_in_text(h: np.ndarray, text: np.ndarray, times: int) -> np.ndarray:
     return order[~same]
 
 
+def beyond(h: np.ndarray, text: np.ndarray, times: int) -> pa.Array:
+    """0 for the first ``times`` occurrences of each hash in these texts, one more than the text's number for the others.
+
+    The first two are enough to tell other tasks of the hash, and the others are known to
+    be repeats. So a hash that stands in every text is not compared in one place.
+    """
+    order = np.argsort(h, kind="stable")
+    more = order[times:][h[order][times:] == h[order][:-times]]
+    spread = np.zeros(len(h), np.int32)
+    spread[more] = text[more] + 1
+    return pa.array(spread)
+
+
 def anchors(words: Texts, window: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every anchor."""
     first, h = words.windows(window - PERIOD + 1)
@@ -45,7 +58,7 @@ def anchors(words: Texts, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashed(docs: DataFrame, window: int) -> DataFrame:
-    """``(hash, id)`` of the anchors of each text; twice if the text repeats one."""
+    """``(hash, id, spread)`` of the anchors of each text; twice if the text repeats one. See ``beyond`` for ``spread``."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,13 +67,25 @@ def hashed(docs: DataFrame, window: int) -> DataFrame:
                 first, h = anchors(words, window)
                 text = words.text_of_word[first]
                 at = distinct_in_text(h, text, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(h[at].view(np.int64)), part["id"].take(pa.array(text[at]))], names=["hash", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(h[at].view(np.int64)), part["id"].take(pa.array(text[at])), beyond(h[at], text[at], 2)],
+                                                 names=["hash", "id", "spread"])
 
-    return docs.select("id", "text").mapInArrow(made, "hash long, id long")
+    return docs.select("id", "text").mapInArrow(made, "hash long, id long, spread int")
+
+
+def occurring_twice(hashes: DataFrame) -> DataFrame:
+    """``(of, seen)``: for each id those of its hashes that have another row, from ``(hash, id, spread)``."""
+    same = Window.partitionBy("hash", "spread").orderBy("id")
+    twice = hashes.select("hash", "id", "spread", F.lag("id").over(same).alias("before"), F.lead("id").over(same).alias("after"))
+    twice = twice.where("spread > 0 or before is not null or after is not null")
+    return twice.groupBy(F.col("id").alias("of")).agg(F.collect_set("hash").alias("seen"))
 
 
 def windows_at_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``(hash, id, start)`` of the windows around the anchors listed in ``seen``, one for each text and hash."""
+    """``(hash, id, start, spread)`` of the windows around the anchors listed in ``seen``, one for each text and hash.
+
+    ``spread`` is 0 where no text at hand with a smaller id has the window.
+    """
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,10 +103,13 @@ def windows_at_anchors(docs: DataFrame, window: int) -> DataFrame:
                 text = words.text_of_word[start]
                 at = np.sort(distinct_in_text(h, text, 1))
                 place = (start[at] - words.word_offsets[text[at]]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(h[at].view(np.int64)), part["id"].take(pa.array(text[at])), pa.array(place)],
-                                                 names=["hash", "id", "start"])
+                h, text, ids = h[at], text[at], part["id"].to_numpy()[text[at]]
+                order = np.lexsort((ids, h))
+                least = ids[order][np.searchsorted(h[order], h)]
+                spread = np.where(ids > least, text + 1, 0).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (h.view(np.int64), ids, place, spread)], names=["hash", "id", "start", "spread"])
 
-    return docs.select("id", "text", "seen").mapInArrow(made, "hash long, id long, start int")
+    return docs.select("id", "text", "seen").mapInArrow(made, "hash long, id long, start int, spread int")
 
 
 def without_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -141,12 +169,10 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that repeat an id are not compared with each other; a missing id is later than all.
     """
     texts = docs.select(later(docs[id_col]).alias("id"), docs[text_col].alias("text"))
-    same = Window.partitionBy("hash").orderBy("id")
-    twice = hashed(texts, window).select("hash", "id", F.lag("id").over(same).alias("before"), F.lead("id").over(same).alias("after"))
-    twice = twice.where("before is not null or after is not null")
-    seen = twice.groupBy(F.col("id").alias("of")).agg(F.collect_list("hash").alias("seen"))
+    seen = occurring_twice(hashed(texts, window))
     found = windows_at_anchors(texts.join(seen, texts["id"] == seen["of"]), window)
-    old = found.withColumn("first", F.first("id").over(Window.partitionBy("hash").orderBy("id"))).where("id <> first")
+    first = F.first("id").over(Window.partitionBy("hash", "spread").orderBy("id"))
+    old = found.withColumn("first", first).where("spread > 0 or id <> first")
     starts = old.groupBy(F.col("id").alias("of")).agg(F.collect_list("start").alias("starts"))
     cut = without_windows(texts.join(starts, texts["id"] == starts["of"], "left"), window)
     return cut.select(F.nullif("id", F.lit(LAST_ID)).alias(id_col), "n_words", "n_removed", F.col("text").alias(text_col))

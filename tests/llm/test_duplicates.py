@@ -109,3 +109,14 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
     assert repeated_passages.remove_repeated(empty).count() == 0
     assert repeated_bytes.remove_repeated_bytes(empty).count() == 0
+
+
+def test_a_hash_in_all_texts_is_not_compared_in_one_place(spark):
+    """The line that all texts share is spread over many keys, and still found everywhere."""
+    line = " ".join(f"w{i}" for i in range(30))
+    docs = documents(spark, [f"{line} own{i} {'x' * i}" for i in range(2000)]).withColumnRenamed("doc_id", "id")
+    hashes = repeated_passages.hashed(docs, 20)
+    assert hashes.groupBy("hash", "spread").count().agg({"count": "max"}).first()[0] < 100
+    assert repeated_passages.occurring_twice(hashes).count() == 2000
+    got = repeated_passages.remove_repeated(docs, "id")
+    assert {(r.id == 0, r.n_removed) for r in got.collect()} == {(True, 0), (False, 30)}
