@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Cells of one row that a join key of ``sparse_gram`` holds on each side, on average.
+#: Cells of one row that a join key of ``cell_products`` holds on each side, on average.
 BLOCK_CELLS = 1000
 GRAM_SCHEMA = T.StructType([
     T.StructField("i", T.IntegerType()),
@@ -108,8 +108,8 @@ def matrix_cells(rows: DataFrame, row_col: str, col_col: str, value_col: str) ->
     )
 
 
-def sparse_gram(cells: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """``(i, j, dot, co)`` for ``i <= j`` from non-zero cells ``(row, col, value)``.
+def cell_products(cells: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """``(i, j, dot, co)`` for ``i < j``: summed products of the cells ``(row, col, value)`` that share a row.
 
     ``col`` may be any orderable type; pairs are ``i < j`` in its order. A row with more
     than ``block_cells`` cells is dealt into blocks by column, and each pair of blocks is
@@ -122,15 +122,19 @@ def sparse_gram(cells: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     a = dealt.select("row", F.col("own").alias("x"), F.col("other").alias("y"), F.col("col").alias("i"), F.col("value").alias("va"))
     b = dealt.select("row", F.col("other").alias("x"), F.col("own").alias("y"), F.col("col").alias("j"), F.col("value").alias("vb"))
-    off = (
+    return (
         a.join(b, ["row", "x", "y"]).where(F.col("i") < F.col("j"))
         .groupBy("i", "j")
         .agg(F.sum(F.col("va") * F.col("vb")).alias("dot"), F.count(F.lit(1)).alias("co"))
     )
+
+
+def sparse_gram(cells: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """``(i, j, dot, co)`` for ``i <= j`` from non-zero cells ``(row, col, value)``; see ``cell_products``."""
     diagonal = cells.groupBy(F.col("col").alias("i")).agg(
         F.sum(F.col("value") * F.col("value")).alias("dot"), F.count(F.lit(1)).alias("co")
     ).withColumn("j", F.col("i"))
-    return off.unionByName(diagonal)
+    return cell_products(cells, block_cells).unionByName(diagonal)
 
 
 def column_norms(gram: DataFrame) -> DataFrame:
@@ -193,7 +197,8 @@ def top_k_partners(entries: DataFrame, k: int) -> DataFrame:
     )
 
 
-def sampled_cosine_entries(cells: DataFrame, samples: float = 100.0, seed: int = 42) -> DataFrame:
+def sampled_cosine_entries(cells: DataFrame, samples: float = 100.0, seed: int = 42,
+                           block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Column cosines ``(i, j, cosine)`` estimated from a sample of the cells.
 
     A cell ``x`` of column c is kept with probability ``min(1, samples * |x| / |c|)``,
@@ -207,11 +212,8 @@ def sampled_cosine_entries(cells: DataFrame, samples: float = 100.0, seed: int =
     p = F.least(F.lit(1.0), F.lit(float(samples)) * F.abs("value") / F.col("norm"))
     u = F.pmod(F.xxhash64(F.lit(seed), "row", "col"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     kept = cells.join(norms, "col").withColumn("p", p).where(u < F.col("p")).select(
-        "row", "col", (F.col("value") / F.col("p") / F.col("norm")).alias("part"))
-    a = kept.select("row", F.col("col").alias("i"), F.col("part").alias("a"))
-    b = kept.select("row", F.col("col").alias("j"), F.col("part").alias("b"))
-    estimate = a.join(b, "row").where(F.col("i") < F.col("j")).groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("cosine"))
-    return estimate.select("i", "j", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cosine"))).alias("cosine"))
+        "row", "col", (F.col("value") / F.col("p") / F.col("norm")).alias("value"))
+    return cell_products(kept, block_cells).select("i", "j", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("dot"))).alias("cosine"))
 
 
 def matrix_shape(rows: DataFrame, features_col: str = "features", index_col: str = "row_id") -> DataFrame:

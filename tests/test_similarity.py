@@ -140,6 +140,9 @@ def test_a_row_with_most_cells_is_split(spark):
                 want[i, j] = (dot + a * b, co + 1)
     got = S.sparse_gram(df, block_cells=8).collect()
     assert len(got) == len(want) and {(r["i"], r["j"]): (r["dot"], r["co"]) for r in got} == want
+    exact = {(r["i"], r["j"]): r["cosine"] for r in S.cosine_entries(S.sparse_gram(df)).collect()}
+    all_kept = {(r["i"], r["j"]): r["cosine"] for r in S.sampled_cosine_entries(df, samples=1e9, block_cells=8).collect()}
+    assert set(all_kept) == set(exact) and all(close(all_kept[k], v, rel=1e-12) for k, v in exact.items())
 
 
 @pytest.mark.parametrize("part_bytes", [200, 1 << 20])
