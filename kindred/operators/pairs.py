@@ -43,6 +43,8 @@ BLOCK_ROWS = 1024
 # MAX_BLOCK_ROWS^2 doubles (32 MB).
 MAX_BLOCK_ROWS = 2048
 TARGET_BLOCKS = 64
+#: Pairs measured for the quantiles: the rank of a quantile is off by 0.14% of all pairs (one standard deviation) at most.
+SAMPLED_PAIRS = 1 << 17
 _NO_GROUP = "_all"
 
 
@@ -304,3 +306,27 @@ def sampled_mean_distance(vectors: DataFrame, key_col: str, partners: int = 16,
     ranked = ranked_by_norm(vectors, key_col)
     found = sampled_means(ranked, partners, [seed]).agg(F.coalesce(F.max("n_measured"), F.lit(0)).alias("n_measured"), F.max("mean_distance").alias("mean_distance"))
     return ranked.agg(F.count(F.lit(1)).alias("n_entities")).crossJoin(found)
+
+
+def sampled_distances(vectors: DataFrame, key_col: str, size: int = SAMPLED_PAIRS, seed: int = 7) -> DataFrame:
+    """``(n_pairs, distance)``: distances of ``size`` unordered pairs, drawn evenly from all ``n_pairs``.
+
+    Entities are ranked by norm and their pairs numbered along the ranks. The numbers are
+    cut into ``size`` equal parts and one pair is drawn from each, or every pair once if
+    there are no more than ``size``. So only drawn pairs are formed, however many entities there are.
+    """
+    ranked = ranked_by_norm(vectors, key_col)
+    entities = F.count(F.lit(1))
+    n_pairs = ranked.agg(F.shiftright(entities * (entities - 1), 1).alias("n_pairs"))
+    parts = vectors.sparkSession.range(size).crossJoin(F.broadcast(n_pairs)).where("id < n_pairs")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    number = F.floor((F.col("id") + chance) * (F.col("n_pairs") / F.greatest(F.lit(1), F.least("n_pairs", F.lit(size)))))
+    drawn = parts.select("n_pairs", F.least(number, F.col("n_pairs") - 1).alias("number"))
+    # the entity at rank r has the r pairs from number r * (r - 1) / 2 on; the root may be off by one
+    rank = F.floor((F.sqrt(F.col("number") * 8.0 + 1.0) + 1.0) / 2.0)
+    before = F.shiftright(F.col("rank") * (F.col("rank") - 1), 1)
+    drawn = drawn.withColumn("rank", rank).withColumn(
+        "rank", F.col("rank") - (before > F.col("number")).cast("long") + (before + F.col("rank") <= F.col("number")).cast("long"))
+    drawn = drawn.select("n_pairs", "rank", (F.col("number") - before).alias("lower"))
+    lower = ranked.select(F.col("vector").alias("other"), F.col("rank").alias("lower"))
+    return drawn.join(ranked, "rank").join(lower, "lower").select("n_pairs", F.sqrt(map_squared_distance("vector", "other")).alias("distance"))

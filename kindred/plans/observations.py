@@ -447,31 +447,16 @@ def approx_entities_per_source(spark: SparkSession, data_dir: str, rsd: float =
     return obs.groupBy("source").agg(F.approx_count_distinct("entity_key", rsd).cast("long").alias("approx_entities"))
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.002) -> DataFrame:
-    """Quartiles and median of the unordered pair distances from mergeable summaries.
+def approx_distance_quantiles(spark: SparkSession, data_dir: str, size: int = P.SAMPLED_PAIRS, seed: int = 7) -> DataFrame:
+    """Quartiles and median of the unordered pair distances, from ``size`` pairs drawn evenly.
 
-    Every block pair summarises its distances with a rank error of at most
-    ``rank_error`` of its own pairs, so the merged summary is off by at most
-    ``rank_error`` of all pairs at any value.
+    See ``pairs.sampled_distances``: with no more than ``size`` pairs all of them are
+    measured. The quantiles are NULL below two entities.
     """
-    from kindred.operators.ranking import running_total
-
     _, vectors = observation_vectors(spark, data_dir)
-    points = P.pair_quantile_summary(vectors, (), True, rank_error).groupBy("value").agg(
-        F.sum("weight").alias("weight"))
-    cumulative = running_total(points, [F.asc("value")], "weight", "cum")
-    n = vectors.agg(F.count(F.lit(1)).cast("long").alias("n"))
-    n_pairs = F.shiftright(F.col("n") * (F.col("n") - 1), 1)
-    target = F.col("n_pairs").cast("double")
-
-    def quantile(q: float) -> Column:
-        return F.min(F.when(F.col("cum") >= F.lit(q) * target, F.col("value")))
-
-    return n.select(n_pairs.alias("n_pairs")).crossJoin(cumulative).groupBy("n_pairs").agg(
-        quantile(0.25).alias("q25"), quantile(0.5).alias("q50"), quantile(0.75).alias("q75")).unionByName(
-        n.where(F.col("n") < 2).select(n_pairs.alias("n_pairs"), F.lit(None).cast("double").alias("q25"),
-                                       F.lit(None).cast("double").alias("q50"),
-                                       F.lit(None).cast("double").alias("q75")))
+    found = P.sampled_distances(vectors, "entity_key", size, seed).agg(
+        F.coalesce(F.max("n_pairs"), F.lit(0)).alias("n_pairs"), F.percentile_approx("distance", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    return found.select("n_pairs", *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))])
 
 
 def approx_average_distance_sampled(spark: SparkSession, data_dir: str, partners: int = 16, seed: int = 7) -> DataFrame:

@@ -178,6 +178,38 @@ def test_quantile_summary_rank_error(spark):
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 40])
+def test_few_pairs_are_all_measured_once(spark, n):
+    rows = [(f"e{i:02}", "abc"[i % 3]) for i in range(n)] + [(f"e{i:02}", "x") for i in range(n) for _ in range(i)]
+    got = P.sampled_distances(vectors_of(spark, rows), "id").collect()
+    assert [r["n_pairs"] for r in got] == [n * (n - 1) // 2] * (n * (n - 1) // 2)
+    if n > 1:
+        assert np.allclose(np.sort([r["distance"] for r in got]), np.sort(brute(rows)[2]), rtol=1e-12)
+
+
+def test_quantiles_of_drawn_pairs_keep_their_rank(spark):
+    rows = random_rows(6, 900, 8, 15_000)
+    srt = np.sort(brute(rows)[2])
+    v = vectors_of(spark, rows).cache()
+    for seed in range(8):
+        drawn = np.sort([r["distance"] for r in P.sampled_distances(v, "id", 20_000, seed).collect()])
+        assert len(drawn) == 20_000 < len(srt)
+        for q in (0.25, 0.5, 0.75):
+            value = drawn[int(q * len(drawn))]
+            low, high = np.searchsorted(srt, [value - 1e-9, value + 1e-9])
+            assert low - 0.01 * len(srt) <= q * len(srt) <= high + 0.01 * len(srt)
+
+
+def test_nearest_entities_with_ties_are_taken_by_key(spark):
+    rows = [(f"e{i:02}", "ab"[i % 2]) for i in range(30)]
+    got = {(r["id"], r["rank"]): (r["neighbor_key"], r["distance"])
+           for r in P.nearest_neighbours(vectors_of(spark, rows), "id", 16, block_rows=7).collect()}
+    ids = [k for k, _ in rows]
+    for i, key in enumerate(ids):
+        want = sorted((0.0 if (i - j) % 2 == 0 else math.sqrt(2), other) for j, other in enumerate(ids) if j != i)[:16]
+        assert [got[key, r + 1] for r in range(16)] == [(other, d) for d, other in want]
+
+
 def test_no_python_row_udf_in_the_plan(spark):
     plan = D.dispersion(vectors_of(spark, F1_ROWS))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
