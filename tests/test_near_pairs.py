@@ -103,3 +103,9 @@ def test_sampled_means_of_a_hundred_entities_rarely_miss(spark):
     ranked = pairs.ranked_by_norm(spark.createDataFrame(rows, SCHEMA), "entity")
     means = [r["mean_distance"] for r in pairs.sampled_means(ranked, 16, range(500)).collect()]
     assert len(means) == 500 and sum(abs(m / exact - 1) > 0.02 for m in means) <= 5
+
+
+def test_vectors_are_copied_to_few_tasks(spark):
+    rows = sparse(random.Random(4), 2000, 6, 2)
+    items = near_pairs.blocks_of(spark.createDataFrame(rows, SCHEMA), "entity", 3.0, 8)
+    assert near_pairs.dealt_to_tasks(items, 3.0, 8).count() <= (near_pairs.TASK_BLOCKS + 1) * len(rows)
