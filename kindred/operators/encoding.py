@@ -23,6 +23,10 @@ from kindred.operators.ranking import sequential_index
 from kindred.operators.storage import checkpointed
 
 
+#: A vocabulary of at most this many bytes is sent to every executor, larger ones are joined by shuffling.
+SENT_BYTES = 64 << 20
+
+
 def labelled(df: DataFrame, key_col: str, category_col: str,
              token: str = MISSING_TOKEN, label_col: str = "label") -> DataFrame:
     """Drop rows without an entity key and add the cleaned label column."""
@@ -68,14 +72,24 @@ def with_vocabulary_size(df: DataFrame, vocabulary: DataFrame, name: str = "_wid
     return df.crossJoin(F.broadcast(size))
 
 
+def sent_if_small(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary, marked for broadcast if its measured size allows it.
+
+    Rows are then looked up where they are. A shuffle by label would bring all rows of a
+    frequent label into one task.
+    """
+    size = vocabulary.agg(F.sum(F.octet_length("category") + 64)).first()[0] or 0
+    return F.broadcast(vocabulary) if size <= SENT_BYTES else vocabulary
+
+
 def index_labels(df: DataFrame, label_col: str, vocabulary: DataFrame,
                  index_col: str = "category_index") -> DataFrame:
     """Attach each row's label index; a NULL or unseen label fails the job.
 
-    The vocabulary holds one row per label, so the join adds no rows. Spark
-    broadcasts it only when its measured size is under the broadcast threshold.
+    The vocabulary holds one row per label, so the join adds no rows. It is
+    broadcast only when its measured size allows it.
     """
-    lookup = vocabulary.select(F.col("category").alias("_label"), F.col("category_index").alias("_index"))
+    lookup = sent_if_small(vocabulary).select(F.col("category").alias("_label"), F.col("category_index").alias("_index"))
     joined = df.join(lookup, df[label_col] == lookup["_label"], "left")
     checked = F.when(
         F.col("_index").isNull(),
@@ -87,7 +101,7 @@ def index_labels(df: DataFrame, label_col: str, vocabulary: DataFrame,
 
 def unseen_labels(df: DataFrame, label_col: str, vocabulary: DataFrame) -> DataFrame:
     """Rows of ``df`` whose label the vocabulary has never seen."""
-    known = vocabulary.select(F.col("category").alias(label_col))
+    known = sent_if_small(vocabulary).select(F.col("category").alias(label_col))
     return df.join(known, label_col, "left_anti")
 
 

@@ -199,3 +199,12 @@ def test_dense_vectors_fill_the_gaps(spark):
     df = spark.createDataFrame([([1, 4], [5.0, 6.0], 6), ([], [], 2), ([], [], 0), ([0], [1.0], 1)], "i array<int>, v array<double>, w int")
     got = [r[0] for r in df.select(sparse_to_dense("i", "v", F.col("w"))).collect()]
     assert got == [[0.0, 5.0, 0.0, 0.0, 6.0, 0.0], [0.0, 0.0], [], [1.0]]
+
+
+def test_labels_are_looked_up_without_a_shuffle_by_label(spark):
+    rows = spark.createDataFrame([(i, "often" if i % 3 else f"l{i}") for i in range(60)], "id long, label string")
+    vocabulary = E.fit_vocabulary(rows, "label")
+    for found in (E.index_labels(rows, "label", vocabulary), E.unseen_labels(rows, "label", vocabulary)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [label" in plan and "hashpartitioning(label" not in plan
+    assert E.index_labels(rows, "label", vocabulary).where("label = 'often'").select("category_index").distinct().collect() == [(0,)]
