@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kindred.functions.labels import fill_missing
+from kindred.functions.vectors import one_hot
 from kindred.operators import encoding as E
 
 # Worked example: six ids described by three categories.
@@ -208,3 +209,9 @@ def test_labels_are_looked_up_without_a_shuffle_by_label(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin [label" in plan and "hashpartitioning(label" not in plan
     assert E.index_labels(rows, "label", vocabulary).where("label = 'often'").select("category_index").distinct().collect() == [(0,)]
+
+
+def test_indicator_vectors_are_built_from_runs(spark):
+    found = spark.createDataFrame([(0,), (2,), (4,), (5,)], "i int").select(one_hot("i", F.lit(5)).alias("v"))
+    assert [r["v"] for r in found.collect()] == [[1.0, 0, 0, 0, 0], [0.0, 0, 1, 0, 0], [0.0, 0, 0, 0, 1], [0.0] * 5]
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
