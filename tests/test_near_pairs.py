@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kindred.operators import clusters, near_pairs, pair_kernels, pairs
@@ -109,3 +110,20 @@ def test_vectors_are_copied_to_few_tasks(spark):
     rows = sparse(random.Random(4), 2000, 6, 2)
     items = near_pairs.blocks_of(spark.createDataFrame(rows, SCHEMA), "entity", 3.0, 8)
     assert near_pairs.dealt_to_tasks(items, 3.0, 8).count() <= (near_pairs.TASK_BLOCKS + 1) * len(rows)
+
+
+def copied_rows(placed):
+    sizes = {}
+    for r in placed.collect():
+        sizes.setdefault((r[0], r[1]), []).append((len(r["part"]), pair_kernels.unpacked(pd.DataFrame([r.asDict()]), []).shape[0]))
+    return sum(size for s in sizes.values() for size, _ in s), sum(n for s in sizes.values() for _, n in s)
+
+
+def test_copies_of_vectors_are_packed_and_few(spark):
+    rows = sparse(random.Random(4), 6000, 40)
+    vectors = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    placed = near_pairs.dealt_to_tasks(near_pairs.blocks_of(vectors, "entity", 3.0, 256), 3.0, 256)
+    assert copied_rows(placed)[1] <= (near_pairs.TASK_BLOCKS + 1) * len(rows)
+    items = vectors.selectExpr("entity item_id", "1L weight", "indices", "values", "'g' g")
+    size, copies = copied_rows(pairs.block_pairs(items, ["g"], max_block_rows=pairs.MAX_BLOCK_ROWS).select("_p", "_q", "_side", "part"))
+    assert copies == 6 * len(rows) and size < 40 * copies
