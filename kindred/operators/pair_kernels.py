@@ -305,26 +305,35 @@ def stats_kernel(key_cols: list[str], integral: bool):
     return run
 
 
-def _bucket_weights(d2: np.ndarray, weights: np.ndarray | None, integral: bool) -> tuple[np.ndarray, np.ndarray]:
-    """``(bucket, weight)``: summed weights of a tile's pairs by ``floor(distance)``; each counts 1 without weights."""
-    flat = None if weights is None else weights.ravel()
-    if integral and d2.max() < d2.size:
-        found = np.bincount(d2.ravel().astype(np.int64), flat)
-        at = np.nonzero(found)[0]
-        return np.floor(np.sqrt(at)).astype(np.int64), found[at]
-    buckets, place = np.unique(np.floor(np.sqrt(d2.ravel().astype(np.float64))).astype(np.int64), return_inverse=True)
-    return buckets, np.bincount(place, flat)
+def _bucket_weights(d2: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """``(bucket, weight)``: summed weights of a tile's pairs by ``floor(distance)``; each counts 1 without weights.
+
+    In single precision the squares are integers below 2^24, whose roots are never rounded up to an integer.
+    """
+    root = np.sqrt(d2).ravel()
+    top = root.max()
+    if weights is None and top < 256 and root.size % 2 == 0:
+        # the buckets fit in bytes, so two of them are counted at a time
+        found = np.bincount(root.astype(np.uint8).view(np.uint16), minlength=1 << 16).reshape(256, 256)
+        found = found.sum(axis=0) + found.sum(axis=1)
+    elif top < root.size:
+        found = np.bincount(root.astype(np.int64), None if weights is None else weights.ravel())
+    else:
+        buckets, place = np.unique(root.astype(np.int64), return_inverse=True)
+        return buckets, np.bincount(place, None if weights is None else weights.ravel())
+    at = np.nonzero(found)[0]
+    return at, found[at]
 
 
 def histogram_kernel(key_cols: list[str], integral: bool):
     """Weighted pair counts per unit-wide distance bucket."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left, right = _split(pdf)
+        left, right = _split(pdf, ["weight", "item_id"])
         own, other = _weights(left, right)
-        single = (own == 1).all() and (other == 1).all()
         parts = [] if right is not None else [([0], [-(own * own).sum() / 2])]
         for a, b, twice, d2 in tiles(left, right, integral):
-            buckets, n = _bucket_weights(d2, None if single else np.outer(own[a], other[b]), integral)
+            single = own[a].max() == 1 and other[b].max() == 1
+            buckets, n = _bucket_weights(d2, None if single else np.outer(own[a], other[b]))
             parts.append((buckets, n / 2 if twice else n))
         buckets, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
         n = np.rint(np.bincount(place, np.concatenate([p[1] for p in parts]))).astype(np.int64)

@@ -127,3 +127,13 @@ def test_copies_of_vectors_are_packed_and_few(spark):
     items = vectors.selectExpr("entity item_id", "1L weight", "indices", "values", "'g' g")
     size, copies = copied_rows(pairs.block_pairs(items, ["g"], max_block_rows=pairs.MAX_BLOCK_ROWS).select("_p", "_q", "_side", "part"))
     assert copies == 6 * len(rows) and size < 40 * copies
+
+
+def test_buckets_are_whole_distances_of_any_size():
+    for top in (200, 60_000, 3_000_000, 1 << 24, 1 << 40):
+        roots = np.random.default_rng(top).integers(1, math.isqrt(top), 4000)
+        squares = np.stack([roots**2 - 1, roots**2]).astype(np.float32 if top <= 1 << 24 else np.float64)
+        want = np.unique(np.concatenate([roots - 1, roots]), return_counts=True)
+        for weights in (None, np.ones(squares.shape)):
+            got = pair_kernels._bucket_weights(squares, weights)
+            assert (got[0] == want[0]).all() and (got[1] == want[1]).all()
