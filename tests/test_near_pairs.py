@@ -129,6 +129,30 @@ def test_copies_of_vectors_are_packed_and_few(spark):
     assert copies == 6 * len(rows) and size < 40 * copies
 
 
+@pytest.mark.parametrize("k", [1, 7, 200])
+def test_farthest_pairs_are_complete(spark, k):
+    rows = sparse(random.Random(6), 120, 12, centres=[(0, 0), (1, 9), (2, 20)]) + [("hot", [0, 5], [5000.0, 3.0]), ("none", [], [])]
+    got = [tuple(r) for r in pairs.farthest_pairs(spark.createDataFrame(rows, SCHEMA), "entity", k, block_rows=9).orderBy("rank").collect()]
+    want = sorted((-math.sqrt(distance(a, b)), *sorted((a[0], b[0]))) for a, b in itertools.combinations(rows, 2))[:k]
+    assert got == [(i + 1, a, b, -d) for i, (d, a, b) in enumerate(want)]
+
+
+def test_short_vectors_are_not_measured_for_the_farthest_pairs(monkeypatch):
+    n, measured, tiles = 8000, [], pair_kernels.tiles
+
+    def counted(*args):
+        for tile in tiles(*args):
+            measured.append(tile[3].size)
+            yield tile
+
+    monkeypatch.setattr(pair_kernels, "tiles", counted)
+    size = np.where(np.arange(n) == 5, 1000.0, 1.0 + np.arange(n) % 7)
+    rows = pd.DataFrame({"item_id": np.arange(n), "indices": [[i % 3] for i in range(n)], "values": [[s] for s in size],
+                         "norm": size, "_side": pair_kernels.DIAGONAL})
+    assert len(pair_kernels.farthest_kernel(True, 20)(rows)) == 20
+    assert sum(measured) < 0.2 * n * n / 2
+
+
 def test_buckets_are_whole_distances_of_any_size():
     for top in (200, 60_000, 3_000_000, 1 << 24, 1 << 40):
         roots = np.random.default_rng(top).integers(1, math.isqrt(top), 4000)
