@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.pairs import BLOCK_ROWS, distinct_vectors, pair_stats
+from kindred.operators.pairs import BLOCK_ROWS, distinct_vectors, farthest_pairs, pair_stats
 
 DISPERSION_COLUMNS = ["n_entities", "n_pairs", "min_distance", "max_distance", "total_distance",
                       "avg_distance", "normalized_avg_distance"]
@@ -118,8 +118,15 @@ def describe_distances(vectors: DataFrame, integral: bool = True, block_rows: in
 
 
 def distance_range(vectors: DataFrame, integral: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(min_distance, max_distance)`` over ordered pairs including self pairs."""
-    return dispersion(vectors, (), integral, block_rows).select("min_distance", "max_distance")
+    """``(min_distance, max_distance)`` over ordered pairs including self pairs.
+
+    Only the farthest pair is looked for, so most pairs are ruled out together.
+    """
+    items = distinct_vectors(vectors, ())
+    farthest = farthest_pairs(items, "item_id", 1, integral, block_rows).agg(F.max("distance").alias("_max"))
+    found = items.agg(F.count(F.lit(1)).alias("_n")).crossJoin(F.broadcast(farthest))
+    return found.select(F.when(F.col("_n") >= 1, F.lit(0.0)).alias("min_distance"),
+                        F.when(F.col("_n") >= 1, F.coalesce("_max", F.lit(0.0))).alias("max_distance"))
 
 
 def total_distance(vectors: DataFrame, integral: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
