@@ -1,12 +1,16 @@
 """Grouping vectors around k centres.
 
-The start is found on a bounded sample. From there every pass runs over all vectors with
-joins and sums alone: no task and no driver holds the centres, which grow with the vocabulary.
+The start is found on a bounded sample. From there every pass runs over all vectors where they
+are stored. Every task gets the centres, ``k`` numbers for each position of a vector, and gives back
+sums for each cluster, so no vector is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,36 +52,95 @@ def first_centres(sample: list, k: int, seed: int = 1) -> list[tuple[int, int, f
     return [(int(c), int(used[i]), float(centres[c, i])) for c, i in zip(*np.nonzero(centres))]
 
 
-def compared(cells: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """Squared distance of every vector to each centre: ``(item_id, weight, cluster, distances)``.
-
-    ``cells`` has one row per vector and index, ``centres`` one per index with the ``k`` means.
-    """
-    norms = centres.agg(*[F.coalesce(F.sum(F.get("means", F.lit(c)) ** 2), F.lit(0.0)).alias(f"norm{c}") for c in range(k)]).first()
-    value = F.col("value")
+def distances(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every vector of ``batch`` to each of the ``centres``, one row per position and one column per centre."""
+    sizes = batch["indices"].value_lengths().to_numpy()
+    index, value = batch["indices"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
     # what a cell adds to the distance beyond the centre's own square
-    parts = [F.sum(value * (value - 2 * F.coalesce(F.get("means", F.lit(c)), F.lit(0.0)))) + F.lit(norms[c]) for c in range(k)]
-    return cells.join(centres, "index", "left").groupBy("item_id", "weight", "cluster").agg(F.array(*[F.greatest(p, F.lit(0.0)) for p in parts]).alias("distances"))
+    parts = [np.bincount(row, value * (value - 2 * centre[index]), len(sizes)) + (centre * centre).sum() for centre in centres.T]
+    return np.maximum(np.column_stack(parts), 0.0)
+
+
+def assigned(batch: pa.RecordBatch, centres: np.ndarray, moved: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """``(cluster, squared distance)`` of the nearest centre of every vector; ``moved`` names the cluster of single ones."""
+    found = distances(batch, centres)
+    cluster = found.argmin(axis=1)
+    least = found[np.arange(len(cluster)), cluster]
+    if moved:
+        ids = batch["item_id"].to_numpy()
+        for item, other in moved.items():
+            cluster[ids == item] = other
+    return cluster, least
 
 
-def nearest(distances: DataFrame) -> DataFrame:
-    """Add ``best``, the nearest centre, ``least``, its squared distance, and ``own``, that to the present one."""
-    least = F.array_min("distances")
-    return distances.select("item_id", "weight", "cluster", least.alias("least"), F.get("distances", "cluster").alias("own"),
-                            (F.array_position("distances", least) - 1).cast("int").alias("best"))
+def nearest(items: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``(item_id, cluster, least)``: the nearest centre of every vector and its squared distance."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster, least = assigned(batch, centres, {})
+            yield pa.RecordBatch.from_arrays([batch["item_id"], pa.array(cluster, pa.int32()), pa.array(least)], ["item_id", "cluster", "least"])
 
+    return items.mapInArrow(run, "item_id long, cluster int, least double")
 
-def without_empty(found: DataFrame, k: int) -> DataFrame:
-    """``(item_id, cluster)``: each vector in its ``best`` cluster, and none of the ``k`` clusters empty.
+
+def without_empty(items: DataFrame, centres: np.ndarray) -> dict[int, int]:
+    """New clusters of single vectors, by ``item_id``, so that no cluster is empty.
 
     An empty cluster gets the vector farthest from its centre among clusters with several.
     """
-    sizes = {row[0]: row[1] for row in found.groupBy("best").agg(F.count("*")).collect()}
-    cluster = F.col("best")
-    far = found.where(F.col("best").isin([c for c, n in sizes.items() if n > 1])).orderBy(F.desc("least"), "item_id") if len(sizes) < k else None
-    for empty, row in zip(sorted(set(range(k)) - set(sizes)), far.limit(k - len(sizes)).collect() if far is not None else []):
-        cluster = F.when(F.col("item_id") == row["item_id"], F.lit(empty)).otherwise(cluster)
-    return found.select("item_id", cluster.cast("int").alias("cluster"))
+    k, found = centres.shape[1], nearest(items, centres)
+    sizes = {row[0]: row[1] for row in found.groupBy("cluster").agg(F.count("*")).collect()}
+    if len(sizes) == k:
+        return {}
+    far = found.where(F.col("cluster").isin([c for c, n in sizes.items() if n > 1])).orderBy(F.desc("least"), "item_id")
+    return {row["item_id"]: empty for empty, row in zip(sorted(set(range(k)) - set(sizes)), far.limit(k - len(sizes)).collect())}
+
+
+def summed(items: DataFrame, centres: np.ndarray, moved: dict[int, int]) -> DataFrame:
+    """``(cluster, index, sum)`` of the vectors around each centre; the position after the last one holds their number.
+
+    Every task adds up its own first.
+    """
+    width, k = centres.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width + 1) * k)
+        for batch in batches:
+            cluster, _ = assigned(batch, centres, moved)
+            sizes, weight = batch["indices"].value_lengths().to_numpy(), batch["weight"].to_numpy().astype(float)
+            np.add.at(sums, batch["indices"].flatten().to_numpy() * k + np.repeat(cluster, sizes),
+                      np.repeat(weight, sizes) * batch["values"].flatten().to_numpy())
+            np.add.at(sums, width * k + cluster, weight)
+        at = np.nonzero(sums)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(at % k, pa.int32()), pa.array(at // k, pa.int32()), pa.array(sums[at])], ["cluster", "index", "sum"])
+
+    return items.mapInArrow(run, "cluster int, index int, sum double").groupBy("cluster", "index").agg(F.sum("sum").alias("sum"))
+
+
+def placed(items: DataFrame, before: np.ndarray, moved: dict[int, int], centres: np.ndarray) -> DataFrame:
+    """``(indices, values, weight, cluster, own, least)``: the cluster that the centres ``before`` gave each vector.
+
+    ``own`` is the squared distance to the present centre of that cluster, ``least`` that to the nearest one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster, _ = assigned(batch, before, moved)
+            found = distances(batch, centres)
+            yield pa.RecordBatch.from_arrays(
+                [batch["indices"], batch["values"], batch["weight"], pa.array(cluster, pa.int32()), pa.array(found[np.arange(len(cluster)), cluster]),
+                 pa.array(found.min(axis=1))], ["indices", "values", "weight", "cluster", "own", "least"])
+
+    return items.mapInArrow(run, "indices array<int>, values array<double>, weight long, cluster int, own double, least double")
+
+
+def as_matrix(centres: list, width: int, k: int) -> np.ndarray:
+    """Rows ``(cluster, index, number)`` as one row per position and one column per cluster."""
+    matrix = np.zeros((width, k))
+    if centres:
+        cluster, index, number = zip(*centres)
+        matrix[list(index), list(cluster)] = number
+    return matrix
 
 
 def clustered(vectors: DataFrame, k: int, stray: float = STRAY, sample_vectors: int = SAMPLE_VECTORS) -> tuple[DataFrame, DataFrame]:
@@ -92,20 +155,21 @@ def clustered(vectors: DataFrame, k: int, stray: float = STRAY, sample_vectors:
     k = min(k, len(sample))
     if not k:
         return items.select("indices", "values", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")), items.selectExpr("0 cluster", "0 index", "0d mean")
-    start = items.sparkSession.createDataFrame(first_centres(sample, k), "cluster int, index int, mean double")
-    cells = checkpointed(items.select("item_id", "weight", F.explode(F.arrays_zip("indices", "values")).alias("cell")).select(
-        "item_id", "weight", F.col("cell.indices").alias("index"), F.col("cell.values").alias("value")))
-    means = F.array(*[F.coalesce(F.max(F.when(F.col("cluster") == c, F.col("mean"))), F.lit(0.0)) for c in range(k)])
-    total = items.agg(F.sum("weight")).first()[0]
-    found = checkpointed(nearest(compared(cells.withColumn("cluster", F.lit(0)), start.groupBy("index").agg(means.alias("means")), k)))
+    width, total = items.agg(F.max(F.array_max("indices")), F.sum("weight")).first()
+    width = 1 + (-1 if width is None else width)
+    before = as_matrix(first_centres(sample, k), width, k)
     while True:
-        own = checkpointed(without_empty(found, k))
-        placed = checkpointed(cells.join(own, "item_id"))
-        weights = items.join(own, "item_id").groupBy("cluster").agg(F.sum("weight").alias("n"))
-        sums = placed.groupBy("cluster", "index").agg(F.sum(F.col("weight") * F.col("value")).alias("sum"))
-        centres = checkpointed(sums.join(weights, "cluster").select("cluster", "index", (F.col("sum") / F.col("n")).alias("mean")))
-        found = checkpointed(nearest(compared(placed, centres.groupBy("index").agg(means.alias("means")), k)))
-        astray = found.agg(F.sum(F.when(F.col("own") > F.col("least") + 1e-12, F.col("weight")))).first()[0] or 0
+        moved = {}
+        sums = as_matrix(summed(items, before, moved).collect(), width + 1, k)
+        if not sums[width].all():
+            moved = without_empty(items, before)
+            sums = as_matrix(summed(items, before, moved).collect(), width + 1, k)
+        centres = sums[:width] / np.maximum(sums[width], 1)
+        members = placed(items, before, moved, centres)
+        astray = members.agg(F.sum(F.when(F.col("own") > F.col("least") + 1e-12, F.col("weight")))).first()[0] or 0
         if astray <= stray * total:
-            members = items.select("item_id", "indices", "values").join(found.select("item_id", "cluster", F.sqrt("own").alias("distance")), "item_id")
-            return members.drop("item_id"), centres
+            found = checkpointed(summed(items, before, moved))
+            sizes = found.where(F.col("index") == width).select("cluster", F.col("sum").alias("n"))
+            mean = found.where(F.col("index") < width).join(F.broadcast(sizes), "cluster").select("cluster", "index", (F.col("sum") / F.col("n")).alias("mean"))
+            return members.select("indices", "values", "cluster", F.sqrt("own").alias("distance")), mean
+        before = centres

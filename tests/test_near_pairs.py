@@ -129,6 +129,11 @@ def test_copies_of_vectors_are_packed_and_few(spark):
     assert copies == 6 * len(rows) and size < 40 * copies
 
 
+def test_vectors_are_not_shuffled_to_find_their_cluster(spark):
+    members, _ = clusters.clustered(spark.createDataFrame(sparse(random.Random(7), 300, 8), SCHEMA), 5)
+    assert "Exchange" not in members._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("k", [1, 7, 200])
 def test_farthest_pairs_are_complete(spark, k):
     rows = sparse(random.Random(6), 120, 12, centres=[(0, 0), (1, 9), (2, 20)]) + [("hot", [0, 5], [5000.0, 3.0]), ("none", [], [])]
