@@ -129,6 +129,16 @@ def test_copies_of_vectors_are_packed_and_few(spark):
     assert copies == 6 * len(rows) and size < 40 * copies
 
 
+def test_copies_for_sums_over_pairs_go_without_ids_and_their_groups_are_not_gathered(spark, monkeypatch):
+    vectors = spark.createDataFrame(sparse(random.Random(4), 6000, 40), SCHEMA).selectExpr("*", "'g' g").repartition(4)
+    placed, block_pairs = [], pairs.block_pairs
+    monkeypatch.setattr(pairs, "block_pairs", lambda *args: placed.append(block_pairs(*args)) or placed[-1])
+    pairs.pair_stats(pairs.distinct_vectors(vectors, ["g"]), ["g"])
+    size, copies = copied_rows(placed[0].select("_p", "_q", "_side", "part"))
+    assert size < 12 * copies
+    assert "SortMergeJoin" not in placed[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_are_not_shuffled_to_find_their_cluster(spark):
     members, _ = clusters.clustered(spark.createDataFrame(sparse(random.Random(7), 300, 8), SCHEMA), 5)
     assert "Exchange" not in members._jdf.queryExecution().executedPlan().toString()
