@@ -25,6 +25,8 @@ from kindred.operators.storage import checkpointed
 
 #: A vocabulary of at most this many bytes is sent to every executor, larger ones are joined by shuffling.
 SENT_BYTES = 64 << 20
+#: The most frequent labels, unless longer than so many bytes, are dropped first where unseen ones are looked for in a large vocabulary.
+FREQUENT_LABELS, FREQUENT_BYTES = 4096, 256
 
 
 def labelled(df: DataFrame, key_col: str, category_col: str,
@@ -78,8 +80,12 @@ def sent_if_small(vocabulary: DataFrame) -> DataFrame:
     Rows are then looked up where they are. A shuffle by label would bring all rows of a
     frequent label into one task.
     """
-    size = vocabulary.agg(F.sum(F.octet_length("category") + 64)).first()[0] or 0
-    return F.broadcast(vocabulary) if size <= SENT_BYTES else vocabulary
+    return F.broadcast(vocabulary) if is_small(vocabulary) else vocabulary
+
+
+def is_small(vocabulary: DataFrame) -> bool:
+    """Whether the vocabulary can be sent to every executor."""
+    return (vocabulary.agg(F.sum(F.octet_length("category") + 64)).first()[0] or 0) <= SENT_BYTES
 
 
 def index_labels(df: DataFrame, label_col: str, vocabulary: DataFrame,
@@ -100,9 +106,17 @@ def index_labels(df: DataFrame, label_col: str, vocabulary: DataFrame,
 
 
 def unseen_labels(df: DataFrame, label_col: str, vocabulary: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose label the vocabulary has never seen."""
-    known = sent_if_small(vocabulary).select(F.col("category").alias(label_col))
-    return df.join(known, label_col, "left_anti")
+    """Rows of ``df`` whose label the vocabulary has never seen.
+
+    If the vocabulary is large, rows with one of its most frequent labels are dropped where they
+    are. Only rows with rare or unseen labels are shuffled, so no task gets all rows of a frequent label.
+    """
+    known = vocabulary.select(F.col("category").alias(label_col))
+    if is_small(vocabulary):
+        return df.join(F.broadcast(known), label_col, "left_anti")
+    often = (F.col("category_index") < FREQUENT_LABELS) & (F.octet_length("category") <= FREQUENT_BYTES)
+    frequent = vocabulary.where(often).select(F.col("category").alias(label_col))
+    return df.join(F.broadcast(frequent), label_col, "left_anti").join(known, label_col, "left_anti")
 
 
 def one_hot_encode(df: DataFrame, index_col: str, vocabulary: DataFrame,

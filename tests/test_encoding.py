@@ -211,6 +211,16 @@ def test_labels_are_looked_up_without_a_shuffle_by_label(spark):
     assert E.index_labels(rows, "label", vocabulary).where("label = 'often'").select("category_index").distinct().collect() == [(0,)]
 
 
+def test_rows_of_frequent_labels_are_not_shuffled_to_find_unseen_ones(spark, monkeypatch):
+    monkeypatch.setattr(E, "SENT_BYTES", 0)
+    monkeypatch.setattr(E, "FREQUENT_LABELS", 1)
+    earlier = spark.createDataFrame([(i, "often" if i % 3 else f"l{i}") for i in range(60)], "id long, label string")
+    later = spark.createDataFrame([(i, "often" if i % 3 else f"l{2 * i}") for i in range(60)] + [(60, None)], "id long, label string")
+    found = E.unseen_labels(later, "label", E.fit_vocabulary(earlier, "label"))
+    assert sorted(r["id"] for r in found.collect()) == [*range(30, 60, 3), 60]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == 2
+
+
 def test_indicator_vectors_are_built_from_runs(spark):
     found = spark.createDataFrame([(0,), (2,), (4,), (5,)], "i int").select(one_hot("i", F.lit(5)).alias("v"))
     assert [r["v"] for r in found.collect()] == [[1.0, 0, 0, 0, 0], [0.0, 0, 1, 0, 0], [0.0, 0, 0, 0, 1], [0.0] * 5]
