@@ -22,6 +22,8 @@ DEALS = 1000
 #: Cells that a task takes at once, and cells of one task where there are few or very many.
 STEP_CELLS, FEW_CELLS, MANY_CELLS = 128, 5000, 1_000_000
 ROUNDS = 5
+#: Places are looked up by so many of their leading bits.
+BIN_BITS = 14
 #: Differences of explained shares below this are rounding.
 TIE = 1e-12
 
@@ -31,25 +33,48 @@ def dealt_places(numbers: np.ndarray, n: int, keys: np.ndarray) -> np.ndarray:
 
     The number is split in two digits that are mixed in turn; places beyond ``n`` are mixed again.
     """
-    side = np.uint64(max(32, int(np.ceil(np.sqrt(n)))))
-
-    def mixed(places: np.ndarray, key: np.ndarray) -> np.ndarray:
-        high, low = places // side, places % side
-        for r in range(ROUNDS):
-            h = (low.astype(np.uint32) + key[..., r]) * np.uint32(0x9E3779B1)
-            h = (h ^ (h >> np.uint32(15))) * np.uint32(0x85EBCA77)
-            h = (h ^ (h >> np.uint32(13))) * np.uint32(0xC2B2AE3D)
-            moved = high + ((h ^ (h >> np.uint32(16))).astype(np.uint64) * side >> np.uint64(32))
-            high, low = low, np.where(moved >= side, moved - side, moved)
-        return high * side + low
-
-    places = mixed(np.repeat(numbers.astype(np.uint64)[:, None], len(keys), axis=1), keys[None])
+    side = max(32, int(np.ceil(np.sqrt(n))))
+
+    def mixed(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        high, low = (digit.astype(np.uint32) for digit in np.divmod(places, side))
+        for key in keys:
+            h = low + key
+            for shift, factor in ((15, 0x9E3779B1), (13, 0x85EBCA77), (16, 0xC2B2AE3D)):
+                h *= np.uint32(factor)
+                h ^= h >> np.uint32(shift)
+            step = np.multiply(h, np.uint64(side), dtype=np.uint64)
+            step >>= np.uint64(32)
+            moved = high + step.astype(np.uint32)
+            # below the side, the difference wraps around and is the larger one
+            high, low = low, np.minimum(moved, moved - np.uint32(side))
+        return np.multiply(high, side, dtype=np.int64) + low
+
+    keys = np.ascontiguousarray(keys.T)
+    places = mixed(numbers.astype(np.int64)[:, None], keys)
     row, deal = np.nonzero(places >= n)
     while len(row):
-        again = mixed(places[row, deal], keys[deal])
+        again = mixed(places[row, deal], keys[:, deal])
         places[row, deal] = again
         row, deal = row[again >= n], deal[again >= n]
-    return places.astype(np.int64)
+    return places
+
+
+def between(marks: np.ndarray):
+    """A function that counts, for numbers below the last of the ascending ``marks``, the marks up to each number."""
+    shift = max(0, int(marks[-1] - 1).bit_length() - BIN_BITS)
+    first = np.arange((int(marks[-1] - 1) >> shift) + 1) << shift
+    count = np.searchsorted(marks, first, "right")
+    mixed = count != np.searchsorted(marks, first + (1 << shift) - 1, "right")
+    count[mixed] = -1
+
+    def counted(numbers: np.ndarray) -> np.ndarray:
+        found = count[numbers >> shift]
+        if mixed.any():
+            at = np.nonzero(found < 0)
+            found[at] = np.searchsorted(marks, numbers[at], "right")
+        return found
+
+    return counted
 
 
 def spread_of_groups(sizes: list[list[int]], keys: np.ndarray):
@@ -58,16 +83,26 @@ def spread_of_groups(sizes: list[list[int]], keys: np.ndarray):
     Gives ``(label, attribute, slot, sums)``. For labels that lie wholly inside the partition the
     squares over the group sizes are already added up, with no label and slot; the first and
     the last label may go on in other partitions. Column 0 holds the true groups.
+
+    The places of all attributes' groups are cut at the same marks, so each dealt cell is added
+    up once and not once per attribute.
     """
-    n, width = sum(sizes[0]), len(keys) + 1
+    n, deals = sum(sizes[0]), len(keys)
     ends = [np.cumsum(s) for s in sizes]
+    marks = np.unique(np.concatenate(ends))
+    firsts = [np.concatenate([[0], np.searchsorted(marks, end[:-1]) + 1]) for end in ends]
+    cut = between(marks)
+
+    def per_group(sums: list[np.ndarray]) -> list[np.ndarray]:
+        dealt, *true = sums
+        return [np.column_stack([t, np.add.reduceat(dealt, first, axis=0)]) for t, first in zip(true, firsts)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = [np.zeros(width) for _ in sizes]
+        whole = [np.zeros(deals + 1) for _ in sizes]
         first, last, sums = None, None, None
 
         def partial(label, sums):
-            rows = [(label, a, slot, values) for a, groups in enumerate(sums) for slot, values in enumerate(groups)]
+            rows = [(label, a, slot, values) for a, groups in enumerate(per_group(sums)) for slot, values in enumerate(groups)]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int32(), pa.list_(pa.float64())))],
                                               names=["label", "attribute", "slot", "sums"])
 
@@ -76,14 +111,15 @@ def spread_of_groups(sizes: list[list[int]], keys: np.ndarray):
                 part = batch.slice(start, STEP_CELLS)
                 labels, value = part.column(0).to_pylist(), part.column(2).to_numpy()
                 own = part.column(3).flatten().to_numpy().reshape(len(value), -1)
-                place = dealt_places(part.column(1).to_numpy(), n, keys)
                 run_of = np.cumsum([False] + [a != b for a, b in zip(labels, labels[1:])])
                 names = [labels[i] for i in np.searchsorted(run_of, np.arange(run_of[-1] + 1))]
-                weights, found = np.repeat(value, width), []
+                at = cut(dealt_places(part.column(1).to_numpy(), n, keys))
+                at += run_of[:, None] * len(marks)
+                at *= deals
+                at += np.arange(deals)
+                found = [np.bincount(at.ravel(), np.repeat(value, deals), len(names) * len(marks) * deals).reshape(len(names), len(marks), deals)]
                 for a, end in enumerate(ends):
-                    slot = np.column_stack([own[:, a], np.searchsorted(end, place, side="right")])
-                    at = (run_of[:, None] * len(end) + slot) * width + np.arange(width)
-                    found.append(np.bincount(at.ravel(), weights, len(names) * len(end) * width).reshape(len(names), len(end), width))
+                    found.append(np.bincount(run_of * len(end) + own[:, a], value, len(names) * len(end)).reshape(len(names), len(end)))
                 for i, name in enumerate(names):
                     here = [f[i] for f in found]
                     if name == last:
@@ -92,7 +128,7 @@ def spread_of_groups(sizes: list[list[int]], keys: np.ndarray):
                     if last is not None and last == first:
                         yield partial(last, sums)
                     elif last is not None:
-                        for a, s in enumerate(sums):
+                        for a, s in enumerate(per_group(sums)):
                             whole[a] += (s * s / np.array(sizes[a])[:, None]).sum(axis=0)
                     first, last, sums = name if first is None else first, name, here
         if last is not None:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kindred.operators import association, completion, group_differences, projection
@@ -67,6 +68,31 @@ def test_deals_are_even_permutations_of_all_places():
     assert len(orders) == 24 and all(800 < n < 1200 for n in orders.values())
 
 
+@pytest.mark.parametrize("n", [1, 40, 20_000, 3_000_000])
+def test_places_are_found_between_the_ends_of_groups(n):
+    rng = np.random.default_rng(n)
+    marks = np.unique(np.append(rng.integers(1, n + 1, 30), n))
+    numbers = np.concatenate([rng.integers(0, n, (50, 40)).ravel(), marks[:-1], marks - 1])
+    assert (group_differences.between(marks)(numbers) == np.searchsorted(marks, numbers, "right")).all()
+
+
+def test_dealt_cells_are_added_up_once_for_all_attributes(monkeypatch):
+    rng, added, bincount = np.random.default_rng(4), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: added.append(len(x)) or bincount(x, *rest))
+    sizes = [[50, 50], [20, 30, 50], [99, 1], [100]]
+    cells = pa.RecordBatch.from_pydict({"label": ["a"] * 100, "number": range(100), "value": rng.random(100), "slots": [[0, 1, 0, 0]] * 100})
+    keys = rng.integers(0, 2**32, (200, group_differences.ROUNDS), np.uint32)
+    rows = [r for batch in group_differences.spread_of_groups(sizes, keys)([cells]) for r in batch.to_pylist() if r["label"]]
+    places = group_differences.dealt_places(np.arange(100), 100, keys)
+    value = cells["value"].to_numpy()
+    for r in rows:
+        end = np.cumsum(sizes[r["attribute"]])
+        slots = np.searchsorted(end, places, "right")
+        own = value.sum() if r["slot"] == (r["attribute"] == 1) else 0.0
+        assert np.allclose(r["sums"], [own, *((slots == r["slot"]) * value[:, None]).sum(axis=0)])
+    assert len(rows) == 8 and sum(added) < 1.1 * 100 * 200
+
+
 def explained_part(x, groups):
     inside = sum(((x[groups == g] - x[groups == g].mean(axis=0)) ** 2).sum() for g in np.unique(groups))
     return 1 - inside / ((x - x.mean(axis=0)) ** 2).sum()
