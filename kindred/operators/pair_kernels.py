@@ -31,6 +31,8 @@ TILE_ROWS, TILE_COLUMNS = 512, 1024
 DENSE_SHARE = 1e-3
 # Integers up to here are exact in single precision.
 SINGLE_EXACT = float(1 << 24)
+# Rows of a tile whose distances are taken at once in double precision, so that they stay in a core's cache.
+ROOT_ROWS = 64
 # Attributes with at most this many values are summed by one matrix product for all of them.
 FEW_VALUES = 64
 
@@ -299,6 +301,31 @@ def _pair_weight(own: np.ndarray, other: np.ndarray, diagonal: bool) -> float:
     return float((own.sum() ** 2 - (own * own).sum()) / 2 if diagonal else own.sum() * other.sum())
 
 
+def root_sums(d2: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``sqrt(d2) @ members`` in double precision, a few rows at a time."""
+    out, space = np.empty((len(d2), *members.shape[1:])), np.empty((min(ROOT_ROWS, len(d2)), d2.shape[1]))
+    for rows in _cuts(len(d2), ROOT_ROWS):
+        d = space[: rows.stop - rows.start]
+        np.copyto(d, d2[rows])
+        np.matmul(np.sqrt(d, out=d), members, out=out[rows])
+    return out
+
+
+def _squares_total(left: pd.DataFrame, right: pd.DataFrame | None, own: np.ndarray, other: np.ndarray) -> float:
+    """Summed weighted squared distances of all pairs of integer vectors, which the sums of each side give exactly."""
+    def sums(pdf: pd.DataFrame, weight: np.ndarray) -> tuple[int, int, dict[int, int]]:
+        _, row, column, value = _entries(pdf)
+        used, place = np.unique(column, return_inverse=True)
+        totals = np.bincount(place, value * weight[row], len(used))
+        return int(weight.sum()), int((value * value * weight[row]).sum()), dict(zip(used.tolist(), map(int, totals)))
+
+    n, squares, totals = sums(left, own)
+    if right is None:
+        return float(n * squares - sum(t * t for t in totals.values()))
+    m, more, others = sums(right, other)
+    return float(m * squares + n * more - 2 * sum(t * others.get(c, 0) for c, t in totals.items()))
+
+
 def stats_kernel(key_cols: list[str], integral: bool):
     """Weighted pair count, sum and sum of squares of distances, and the largest one.
 
@@ -312,14 +339,14 @@ def stats_kernel(key_cols: list[str], integral: bool):
         for a, b, twice, d2 in tiles(left, right, integral):
             share = 0.5 if twice else 1.0
             top = max(top, float(d2.max()))
-            d = d2.astype(np.float64)
-            squares.append(share * float(own[a] @ (d @ other[b])))
-            totals.append(share * float(own[a] @ (np.sqrt(d, out=d) @ other[b])))
+            if not integral:
+                squares.append(share * float(own[a] @ (d2 @ other[b])))
+            totals.append(share * float(own[a] @ root_sums(d2, other[b])))
         out = _keys(pdf, key_cols)
         out.update(
             pair_weight=_pair_weight(own, other, right is None),
             total=math.fsum(totals),
-            total_sq=_exact_sum(np.array(squares), integral),
+            total_sq=_squares_total(left, right, own, other) if integral else _exact_sum(np.array(squares), False),
             max_distance=math.sqrt(top) if right is not None or len(left) > 1 else None,
         )
         return pd.DataFrame([out])
@@ -463,12 +490,11 @@ def attribute_kernel(key_cols: list[str], integral: bool, attributes: list[str])
         same = [[] for _ in attributes]
         totals = []
         for a, b, twice, d2 in tiles(left, right, integral):
-            d = d2.astype(np.float64)
-            sums = np.sqrt(d, out=d) @ members[b]
+            sums = root_sums(d2, members[b])
             weight = own[a] * (0.5 if twice else 1.0)
             totals.append(float(weight @ sums[:, 0]))
             for found, start, (here, there), f in zip(same, starts, codes, few):
-                alike = sums[np.arange(len(weight)), start + here[a]] if f else (d * (here[a][:, None] == there[b])) @ other[b]
+                alike = sums[np.arange(len(weight)), start + here[a]] if f else (np.sqrt(d2, dtype=np.float64) * (here[a][:, None] == there[b])) @ other[b]
                 found.append(float(weight @ alike))
         rows = []
         for name, v, (here, there), found in zip(attributes, values, codes, same):
