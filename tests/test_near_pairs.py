@@ -129,6 +129,13 @@ def test_copies_of_vectors_are_packed_and_few(spark):
     assert copies == 6 * len(rows) and size < 40 * copies
 
 
+def test_copies_hold_whole_numbers_only(spark):
+    """All numbers of a copied vector are whole, so a copy of 4 counts takes few bytes."""
+    vectors = spark.createDataFrame(sparse(random.Random(4), 6000, 40), SCHEMA).coalesce(1)
+    size, copies = copied_rows(near_pairs.dealt_to_tasks(near_pairs.blocks_of(vectors, "entity", 3.0, 256), 3.0, 256))
+    assert size < 20 * copies
+
+
 def test_copies_for_sums_over_pairs_go_without_ids_and_their_groups_are_not_gathered(spark, monkeypatch):
     vectors = spark.createDataFrame(sparse(random.Random(4), 6000, 40), SCHEMA).selectExpr("*", "'g' g").repartition(4)
     placed, block_pairs = [], pairs.block_pairs
